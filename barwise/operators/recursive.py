@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 
 from barwise.operators.series import CHUNK_ROWS, with_chunk_copies
 from barwise.schemas import SERIES
+from barwise.session import ship_with_tasks
 
 
 @dataclass(frozen=True)
@@ -111,6 +112,7 @@ def recursive_indicators(bars: DataFrame, specs: list[Recursion], keys: list[str
             res[s.name] = np.array([np.nan if v is None else v for v in vals], dtype="float64")[own]
         return res
 
+    ship_with_tasks()
     out = x.groupBy(*keys, "_chunk").applyInPandas(compute, out_schema)
     # NaN marks "no value" inside pandas; expose it as NULL.
     return out.withColumns({s.name: F.when(~F.isnan(s.name), F.col(s.name)) for s in specs})

@@ -200,3 +200,37 @@ SELECT symbol, "interval", ts[k] AS open_time,
   CASE WHEN k >= 20 THEN es[2][k - 19] END AS ema_20,
   CASE WHEN k >= 50 THEN es[3][k - 49] END AS ema_50
 FROM e, range(1, len(ts) + 1) AS r(k)"""
+
+_RECURSIVE_ROWS_SQL = """, l AS (
+  SELECT symbol, "interval", list(close ORDER BY i) AS cs, list(open_time ORDER BY i) AS ts
+  FROM pos GROUP BY ALL),
+gl AS (
+  SELECT *, [greatest(cs[j + 1] - cs[j], 0) FOR j IN range(1, len(cs))] AS gains,
+            [greatest(cs[j] - cs[j + 1], 0) FOR j IN range(1, len(cs))] AS losses FROM l),
+f AS (
+  SELECT *,
+    CASE WHEN len(cs) >= 20 THEN list_reduce(cs[21:], lambda acc, x: list_append(acc, (2.0/21) * x
+        + (1 - 2.0/21) * acc[-1]), [list_sum(cs[1:20]) / 20]) END AS e20,
+    CASE WHEN len(cs) >= 50 THEN list_reduce(cs[51:], lambda acc, x: list_append(acc, (2.0/51) * x
+        + (1 - 2.0/51) * acc[-1]), [list_sum(cs[1:50]) / 50]) END AS e50,
+    [list_reduce(gains[p+1:], lambda acc, x: list_append(acc, ((p - 1) * acc[-1] + x) / p),
+        [list_sum(gains[1:p]) / p]) FOR p IN [3, 14]] AS gs,
+    [list_reduce(losses[p+1:], lambda acc, x: list_append(acc, ((p - 1) * acc[-1] + x) / p),
+        [list_sum(losses[1:p]) / p]) FOR p IN [3, 14]] AS ls
+  FROM gl),
+rows AS (
+  SELECT symbol, "interval", ts[k] AS open_time, k - 1 AS i,
+    CASE WHEN k >= 20 THEN e20[k - 19] END AS ema_20,
+    CASE WHEN k >= 50 THEN e50[k - 49] END AS ema_50,
+    CASE WHEN k >= 4 AND gs[1][k - 3] + ls[1][k - 3] <> 0
+         THEN 100.0 * gs[1][k - 3] / (gs[1][k - 3] + ls[1][k - 3]) END AS rsi_3,
+    CASE WHEN k >= 15 AND gs[2][k - 14] + ls[2][k - 14] <> 0
+         THEN 100.0 * gs[2][k - 14] / (gs[2][k - 14] + ls[2][k - 14]) END AS rsi_14
+  FROM f, range(1, len(ts) + 1) AS r(k))
+"""
+
+RSI_WILDER_SQL = CLEAN_BARS_SQL + _RECURSIVE_ROWS_SQL + f"SELECT {_KEYS}, rsi_3, rsi_14 FROM rows"
+
+LAG_FEATURES_SQL = CLEAN_BARS_SQL + _RECURSIVE_ROWS_SQL + f"SELECT {_KEYS}, " + ", ".join(
+    f'lag({f}, {k}) OVER (PARTITION BY symbol, "interval" ORDER BY i) AS {f}_lag_{k}'
+    for f in ("ema_20", "ema_50", "rsi_14") for k in range(1, 6)) + " FROM rows"

@@ -48,3 +48,16 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/barwise/{job}/{uuid.uuid4().hex}"
+
+
+def ship_with_tasks() -> None:
+    """Send this package's code to Python workers inside the pickled task functions.
+
+    Executors then need no installed copy of the package; only its third-party
+    dependencies (pandas, numpy, pyarrow) must be present there.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["barwise"])
