@@ -13,6 +13,7 @@ from barwise.schemas import BAR_KEY, SERIES
 from barwise.session import run_dir
 from barwise.sinks.keyed import upsert
 from barwise.sources.predictions import current_predictions, load_current_predictions, read_prediction_log
+from barwise.sources.tables import read_written
 
 PREDICTION_COLUMNS = ["symbol", "interval", "open_time", "close_time", "actual_close", "predicted_close", "scored_at"]
 DEFAULT_SINCE = datetime(2023, 1, 1, tzinfo=timezone.utc)
@@ -27,7 +28,7 @@ def prediction_upsert(spark: SparkSession, data_dir: str, table: str | None = No
     path = table or run_dir(spark, "predictions")
     rows = current_predictions(read_prediction_log(spark, data_dir)).select(*PREDICTION_COLUMNS)
     upsert(spark, rows, path, key=BAR_KEY, order=["scored_at", "predicted_close"], partition_by=SERIES)
-    return spark.read.parquet(path).select(*PREDICTION_COLUMNS)
+    return read_written(spark, path).select(*PREDICTION_COLUMNS)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from barwise.schemas import BAR_KEY, FLAT_UPDATE_KEYS, HISTORY_FIELDS, SERIES
 from barwise.session import run_dir
 from barwise.sinks.files import write_csv_chunks, write_records
 from barwise.sources.records import envelope_rows, read_records
+from barwise.sources.tables import read_written
 
 HISTORY_EXTRA = ("close_time", "quote_asset_volume", "number_of_trades", "taker_buy_base_asset_volume",
                  "taker_buy_quote_asset_volume", "ignore")
@@ -46,7 +47,7 @@ def history_backfill_publish(spark: SparkSession, data_dir: str, partitions: int
     recs = backfill_records(bars, partitions)
     target = out or run_dir(spark, "backfill")
     write_records(recs.select("topic", "key", "value", "partition", *BAR_KEY), target)
-    return spark.read.parquet(target).select(*BAR_KEY, "topic", "key", "value", "partition")
+    return read_written(spark, target).select(*BAR_KEY, "topic", "key", "value", "partition")
 
 
 def envelope_republish(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -67,7 +68,7 @@ def envelope_republish(spark: SparkSession, data_dir: str, out: str | None = Non
                       F.to_json(flat, {"ignoreNullFields": "false"}).alias("value"))
     target = out or run_dir(spark, "envelopes")
     write_records(recs, target)
-    return spark.read.parquet(target).select("src_partition", "src_offset", "topic", "value")
+    return read_written(spark, target).select("src_partition", "src_offset", "topic", "value")
 
 
 def history_csv_export(spark: SparkSession, data_dir: str, root: str | None = None, rows_per_file: int = 25_600,
@@ -107,7 +108,7 @@ def feature_table_build(spark: SparkSession, data_dir: str, p: int = 10, out: st
     table = table.where(F.col(f"step_{max(STEP_HORIZONS)}_close").isNotNull()).select(*BAR_KEY, *FEATURE_COLUMNS)
     target = out or run_dir(spark, "features")
     table.write.mode("errorifexists").partitionBy(*SERIES).parquet(target)
-    return spark.read.parquet(target).select(*BAR_KEY, *FEATURE_COLUMNS)
+    return read_written(spark, target).select(*BAR_KEY, *FEATURE_COLUMNS)
 
 
 # Reference SQL (DuckDB) over the view ``bar_history``.

@@ -6,6 +6,7 @@ import uuid
 from datetime import datetime
 
 from pyspark.sql import Column, SparkSession, functions as F
+from barwise.sources.tables import read_written
 
 
 def rollover(spark: SparkSession, live: str, archive: str, is_old: Column, tag: str) -> tuple[int, int]:
@@ -16,18 +17,18 @@ def rollover(spark: SparkSession, live: str, archive: str, is_old: Column, tag:
     staged copy only after archived + kept equals the original row count. Returns
     (archived_rows, kept_rows).
     """
-    table = spark.read.parquet(live)
+    table = read_written(spark, live)
     original = table.count()
     old = table.where(is_old)
     batch = f"{archive.rstrip('/')}/cutoff={tag}"
     old.write.mode("overwrite").parquet(batch)
-    archived = spark.read.parquet(batch).count()
+    archived = read_written(spark, batch).count()
     staging = f"{live.rstrip('/')}_staging/{uuid.uuid4().hex}"
     table.where(~is_old | is_old.isNull()).write.parquet(staging)
-    kept = spark.read.parquet(staging).count()
+    kept = read_written(spark, staging).count()
     if archived + kept != original:
         raise RuntimeError(f"rollover of {live}: archived {archived} + kept {kept} != {original}")
-    spark.read.parquet(staging).write.mode("overwrite").parquet(live)
+    read_written(spark, staging).write.mode("overwrite").parquet(live)
     return archived, kept
 
 

@@ -13,3 +13,19 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_written(spark: SparkSession, path: str) -> DataFrame:
+    """Read a partitioned table written by these jobs, keeping partition values as text.
+
+    Without this, a folder such as ``interval=1d`` would be read back as the number 1.0.
+    """
+    key = "spark.sql.sources.partitionColumnTypeInference.enabled"
+    before = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        df = spark.read.parquet(path)
+        df.schema
+        return df
+    finally:
+        spark.conf.set(key, before)
