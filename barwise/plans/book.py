@@ -31,7 +31,7 @@ def aggregate_book_levels(spark: SparkSession, data_dir: str, step: float = 1.0)
         F.sum("quantity").alias("quantity"), F.count_distinct("_p").alias("levels"))
 
 
-# Reference SQL (DuckDB) over the view ``book_snapshots``.
+# DuckDB SQL (DuckDB) over the view ``book_snapshots``.
 _LEVELS_SQL = """WITH s AS (
   SELECT snapshot_id, symbol, snapshot_time, 'bid' AS side, TRY_CAST(bids AS VARCHAR[][]) AS lv FROM book_snapshots
   UNION ALL

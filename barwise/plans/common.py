@@ -17,7 +17,7 @@ def positioned_bars(spark: SparkSession, data_dir: str, extra=(), interval: str
 
 
 # DuckDB SQL for the clean bars (CTE ``clean``) and their positions (CTE ``pos``), used
-# as the opening of the reference SQL of the bar queries.
+# as the opening of the DuckDB SQL of the bar queries.
 CLEAN_BARS_SQL = """
 WITH clean AS (
   SELECT symbol, "interval", "timestamp", epoch_ms("timestamp") AS open_time,

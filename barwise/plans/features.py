@@ -224,7 +224,7 @@ def asof_interval_join(spark: SparkSession, data_dir: str, fine: str = "1m", coa
                          *[F.col(f"_match.coarse_{c}").alias(f"coarse_{c}") for c in COARSE_COLUMNS])
 
 
-# Reference SQL (DuckDB) over the view ``bar_history``.
+# DuckDB SQL (DuckDB) over the view ``bar_history``.
 _K = 'symbol, "interval", open_time'
 
 STEP_AHEAD_LABELS_SQL = CLEAN_BARS_SQL + f"SELECT {_K}, " + ", ".join(

@@ -49,7 +49,7 @@ def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.hour(parsed).alias("hour"), F.minute(parsed).alias("minute"), agrees.alias("agrees"))
 
 
-# Reference SQL (DuckDB) over the view ``bar_history``.
+# DuckDB SQL (DuckDB) over the view ``bar_history``.
 _FILE_NUMBER_SQL = r"""TRY_CAST(regexp_extract(file_path, '_(\d+)(\.[^/_]*)?$', 1) AS INTEGER)"""
 
 HISTORY_SCAN_SQL = f"""SELECT symbol, "interval", file_path, {_FILE_NUMBER_SQL} AS file_number,

@@ -120,7 +120,7 @@ def lag_features(spark: SparkSession, data_dir: str, lags: int = 5, chunk_rows:
     return out.select(*BAR_KEY, *[f"{f}_lag_{k}" for f in names for k in range(1, lags + 1)])
 
 
-# Reference SQL (DuckDB) for the indicator queries, over the view ``bar_history``.
+# DuckDB SQL (DuckDB) for the indicator queries, over the view ``bar_history``.
 _W = 'OVER (PARTITION BY symbol, "interval" ORDER BY i ROWS BETWEEN {b} PRECEDING AND CURRENT ROW)'
 _KEYS = 'symbol, "interval", open_time'
 

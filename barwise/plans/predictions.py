@@ -99,7 +99,7 @@ def multi_interval_ensemble(spark: SparkSession, data_dir: str, fine: str = "1m"
                     ((F.col("predicted_fine") + F.col("_match.predicted_coarse")) / 2).alias("predicted_ensemble"))
 
 
-# Reference SQL (DuckDB) over the view ``prediction_log``.
+# DuckDB SQL (DuckDB) over the view ``prediction_log``.
 CURRENT_PREDICTIONS_SQL = """WITH cur AS (
   SELECT symbol, "interval", opentimestamp, epoch_ms(opentimestamp) AS open_time,
     epoch_ms(closetimestamp) AS close_time, closetimestamp, closeprice AS actual_close,

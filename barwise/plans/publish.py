@@ -111,7 +111,7 @@ def feature_table_build(spark: SparkSession, data_dir: str, p: int = 10, out: st
     return read_written(spark, target).select(*BAR_KEY, *FEATURE_COLUMNS)
 
 
-# Reference SQL (DuckDB) over the view ``bar_history``.
+# DuckDB SQL (DuckDB) over the view ``bar_history``.
 ROUTE_KEY_SQL = CLEAN_BARS_SQL + """SELECT symbol, "interval", open_time,
   CAST("timestamp" AS VARCHAR) || '|' || symbol || '_' || "interval" || '_' || CAST(i AS VARCHAR) AS key FROM pos"""
 

@@ -50,7 +50,7 @@ def route_partition(spark: SparkSession, data_dir: str, n: int = 3, sep: str = "
     return records.select("topic", "partition", "offset", part.alias("partition_out"))
 
 
-# Reference SQL (DuckDB) over the view ``kline_records``.
+# DuckDB SQL (DuckDB) over the view ``kline_records``.
 _FLAT = {name: flat for name, flat, _env, _kind in rec.UPDATE_FIELDS}
 _ENV = {name: env for name, _flat, env, _kind in rec.UPDATE_FIELDS}
 _KIND = {name: kind for name, _flat, _env, kind in rec.UPDATE_FIELDS}

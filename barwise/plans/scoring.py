@@ -77,7 +77,7 @@ def reconcile_history(spark: SparkSession, data_dir: str, model_id: str = "ohlc_
     return prediction_vs_actual(updates, model)
 
 
-# Reference SQL (DuckDB) over ``bar_history``; the model is the stored ohlc_linear v1.
+# DuckDB SQL (DuckDB) over ``bar_history``; the model is the stored ohlc_linear v1.
 SCORE_BARS_SQL = CLEAN_BARS_SQL + """, m AS (
   SELECT any_value(intercept) AS b, any_value(weight) FILTER (feature = 'open') AS wo,
     any_value(weight) FILTER (feature = 'low') AS wl, any_value(weight) FILTER (feature = 'high') AS wh

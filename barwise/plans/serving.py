@@ -32,7 +32,7 @@ def data_since(spark: SparkSession, data_dir: str, t: datetime = DEFAULT_SINCE)
         F.col("open_time").desc(), F.col("event_time").desc(), "symbol", "interval")
 
 
-# Reference SQL (DuckDB) over the view ``kline_records``.
+# DuckDB SQL (DuckDB) over the view ``kline_records``.
 HISTORY_DATA_SQL = DISTINCT_UPDATES_SQL + """SELECT symbol, "interval", event_time, open_time, close_time, close
 FROM du WHERE is_closed ORDER BY open_time DESC, event_time DESC"""
 

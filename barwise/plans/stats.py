@@ -97,7 +97,7 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if((F.col("x") < lo) | (F.col("x") > hi)).alias("outliers"))
 
 
-# Reference SQL (DuckDB) over the view ``bar_history``.
+# DuckDB SQL (DuckDB) over the view ``bar_history``.
 _MEANS = ", ".join(f"avg({c}) AS mean_{c}" for c in OHLCV)
 
 YEARLY_MEANS_SQL = CLEAN_BARS_SQL + f"""SELECT symbol, "interval", year(open_time) AS year, {_MEANS}

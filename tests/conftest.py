@@ -61,7 +61,7 @@ def same_value(a, b, tol: float = 1e-6) -> bool:
 
 
 def assert_same_rows(spark_df, cols, rows, tol: float = 1e-6) -> None:
-    """Order-insensitive comparison of a Spark result with reference rows."""
+    """Order-insensitive comparison of a Spark result with expected rows."""
     assert spark_df.columns == cols
     got = [tuple(r) for r in spark_df.collect()]
     assert len(got) == len(rows)

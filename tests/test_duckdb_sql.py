@@ -1,4 +1,4 @@
-"""Each query equals its reference SQL, evaluated by DuckDB over the same tables."""
+"""Each query equals its DuckDB SQL, evaluated by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -73,13 +73,13 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql,tables", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small, query, sql, tables):
+def test_matches_duckdb_sql(spark, small, query, sql, tables):
     cols, rows = duck_rows(small, sql, tables)
     assert_same_rows(query(spark, small), cols, rows)
 
 
-def test_odd_tables_match_reference_sql(spark, data_root):
-    """Nulls, repeated rows and repeated keys give the same answers as the reference SQL."""
+def test_odd_tables_match_duckdb_sql(spark, data_root):
+    """Nulls, repeated rows and repeated keys give the same answers as the DuckDB SQL."""
     odd = f"{data_root}/odd"
     for query, sql, tables in [(indicators.indicator_bundle, indicators.INDICATOR_BUNDLE_SQL, BARS),
                                (records.decode_records, records.DECODE_RECORDS_SQL, RECS),
@@ -90,7 +90,7 @@ def test_odd_tables_match_reference_sql(spark, data_root):
         assert_same_rows(query(spark, odd), cols, rows)
 
 
-def test_live_reconcile_matches_reference_sql(spark, small):
+def test_live_reconcile_matches_duckdb_sql(spark, small):
     cols, rows = duck_rows(small, scoring.RECONCILE_SQL, ("kline_records", "model_coefs"))
     got = scoring.reconcile_history(spark, small).drop("scored_at")
     assert_same_rows(got, cols, rows)
