@@ -42,7 +42,7 @@ def drop_boilerplate(pages: DataFrame, text: str, site: Column, max_share: float
     """
     rows = pages.select(F.struct("*").alias("row"), F.coalesce(site.cast("string"), F.lit("")).alias("site"),
                         F.split(F.col(text), "\n").alias("lines"))
-    found = boilerplate_lines(rows.filter("lines IS NOT NULL"), max_share, min_pages)
+    found = boilerplate_lines(rows, max_share, min_pages)
     joined = skew_safe_join(rows, found, ["site"])
     keep = F.when(F.col("keys").isNull(), F.col("lines")).otherwise(
         F.filter("lines", lambda x: (F.trim(x) == "") | ~F.array_contains(F.col("keys"), line_key(x))))
@@ -56,7 +56,7 @@ def drop_boilerplate(pages: DataFrame, text: str, site: Column, max_share: float
 def visible_text(html: Column) -> Column:
     """The text of a web page, one line for each block of it."""
     hidden = r"(?is)<!--.*?-->|<(script|style|head)\b.*?</\1\s*>"
-    blocks = r"(?i)\s*</?(?:p|div|br|li|ul|ol|nav|article|section|header|footer|table|tr|h[1-6]|body|html)\b[^>]*>\s*"
+    blocks = r"(?i)</?(?:p|div|br|li|ul|ol|nav|article|section|header|footer|table|tr|h[1-6]|body|html)\b[^>]*>\s*"
     text = F.regexp_replace(F.regexp_replace(html, hidden, ""), blocks, "\n")
     return F.trim(F.regexp_replace(F.regexp_replace(text, r"<[^>]*>", ""), r"\n{2,}", "\n"))
 
