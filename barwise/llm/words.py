@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -55,9 +55,12 @@ def slices(texts: pa.Array, max_bytes: int = 4_000_000) -> Iterator[slice]:
     return (slice(a, b) for a, b in zip(cuts[:-1], cuts[1:], strict=True) if b > a)
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each word, and the index of the first word of each text (one more for the end)."""
-    inside = ~IS_SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word, and the index of the first word of each text (one more for the end).
+
+    `gaps` marks the byte values that separate words.
+    """
+    inside = ~gaps[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     ends = inside.copy()
@@ -102,3 +105,36 @@ def shingle_sets(texts: pa.Array, size: int = 5) -> list[np.ndarray]:
         else:
             sets.append(np.zeros(0, np.uint64))
     return sets
+
+
+def distinct_units(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+    """Cut texts at the byte positions `cuts` and number the different units.
+
+    Returns the number of each unit in order, the different units, and the index of each text's first unit (one more
+    for the end). Work that depends on a unit alone is then done once for each different unit.
+    """
+    starts = np.unique(np.concatenate([cuts, offsets[:-1][np.diff(offsets) > 0]]))
+    bounds = np.append(starts, len(data)).astype(np.int64)
+    units = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+    units = units.dictionary_encode()
+    return units.indices.to_numpy(), units.dictionary.to_pylist(), np.searchsorted(starts, offsets)
+
+
+def known_units(units: list[bytes], cache: dict[bytes, bytes], encode: Callable[[list[bytes]], Iterable[bytes]],
+                most: int = 400_000) -> list[bytes]:
+    """What `encode` gives for each unit, asking it only for those not in `cache`, which is emptied at `most` entries."""
+    if len(cache) > most:
+        cache.clear()
+    new = [u for u in units if u not in cache]
+    cache.update(zip(new, encode(new), strict=True))
+    return [cache[u] for u in units]
+
+
+def spread(lists: list[bytes], codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Concatenate lists[code], each the bytes of 32-bit ids, for all codes; also where each starts (and the end)."""
+    sizes = np.fromiter(map(len, lists), np.int64, len(lists)) // 4
+    values = np.frombuffer(b"".join(lists), np.uint32)
+    lengths = sizes[codes]
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    begins = (np.cumsum(sizes) - sizes)[codes]
+    return values[np.repeat(begins - ends[:-1], lengths) + np.arange(ends[-1])], ends
