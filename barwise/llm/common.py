@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: ASCII white space, as a character class that Java's and Python's regular expressions both read.
@@ -16,6 +16,11 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
 
 
+def held_out(doc_id: Column) -> Column:
+    """Whether a document belongs to the fifth of all documents that training leaves out."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
 def skew_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join on `keys` so that adaptive execution can split a hot key of `left`.
 
@@ -27,13 +32,18 @@ def skew_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.select("*", digest).join(right.select("*", digest), [*keys, "_digest"], how).drop("_digest")
 
 
-def durable(df: DataFrame) -> DataFrame:
-    """`df` stored under the session's shared checkpoint folder, so that lost executors cost no recomputation.
+def shared_folder(spark: SparkSession) -> str:
+    """This session's folder under `spark.checkpoint.dir`, which all executors share.
 
-    A session without `spark.checkpoint.dir` gets a new temporary folder, which suits a single machine only.
+    A session without that setting gets a new temporary folder, which suits a single machine only.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
-        shared = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="run-"))
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="run-"))
+    return context.getCheckpointDir()
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """`df` stored in the shared folder, so that a lost executor costs no recomputation."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,8 @@ from barwise.llm.common import documents, durable, skew_safe_join
 from barwise.llm.components import connected_components
 from barwise.llm.words import mix, shingle_sets, slices
 
-#: Signature length, and the coordinates in which a pair must agree. A pair at a similarity of 0.85 agrees in fewer
-#: with a probability of 2e-6.
-COORDINATES, MATCHES = 64, 40
+#: Signature length, and how likely a pair at the threshold may agree in too few coordinates to be compared.
+COORDINATES, MISSED = 64, 3e-6
 #: Posting lists up to this length are paired out in full; longer ones are linked through their most typical member.
 SHORT_LIST = 16
 #: Documents in each of the two blocks that one task compares.
@@ -24,6 +24,14 @@ BLOCK = 256
 _RANDOM = np.random.default_rng(64).integers(0, 2**63, (2, COORDINATES), dtype=np.uint64)
 
 
+def matches_needed(percent: int) -> int:
+    """Coordinates in which a pair must agree: with a similarity of `percent` %, fewer are as rare as MISSED."""
+    p, missed, n = percent / 100, 0.0, 0
+    while (missed := missed + comb(COORDINATES, n) * p**n * (1 - p) ** (COORDINATES - n)) <= MISSED:
+        n += 1
+    return n
+
+
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """MinHash signatures of non-empty shingle sets, one row of 32-bit coordinates for each set."""
     joined = np.concatenate(sets)
@@ -59,11 +67,11 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"doc_id": rows["doc_id"], "shingles": lists})
 
 
-def _postings(sketches: DataFrame) -> DataFrame:
+def _postings(sketches: DataFrame, matches: int) -> DataFrame:
     """The rarest coordinate values of each document, as (token, n, doc_id, typical).
 
-    Two documents that agree in MATCHES coordinates share one of these: a document with m values that occur elsewhere
-    needs only its m - MATCHES + 1 rarest, in an order that is the same for all. Documents with fewer than MATCHES
+    Two documents that agree in `matches` coordinates share one of these: a document with m values that occur elsewhere
+    needs only its m - matches + 1 rarest, in an order that is the same for all. Documents with fewer than `matches`
     such values have no partner. `typical` is higher the more frequent a document's values are.
     """
     tokens = sketches.select("doc_id", F.posexplode("signature").alias("k", "value")).select(
@@ -71,8 +79,8 @@ def _postings(sketches: DataFrame) -> DataFrame:
     shared = tokens.groupBy("token").agg(F.count("*").alias("n")).filter("n > 1")
     found = (skew_safe_join(tokens, shared, ["token"], "inner").groupBy("doc_id")
              .agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("all"), F.sum(F.log("n")).alias("typical"))
-             .filter(F.size("all") >= MATCHES))
-    return found.select("doc_id", "typical", F.explode(F.slice("all", 1, F.size("all") - MATCHES + 1)).alias("t")).select(
+             .filter(F.size("all") >= matches))
+    return found.select("doc_id", "typical", F.explode(F.slice("all", 1, F.size("all") - matches + 1)).alias("t")).select(
         "t.token", "t.n", "doc_id", F.round("typical", 6).alias("typical"))
 
 
@@ -83,7 +91,7 @@ def _similar(pairs: DataFrame, active: DataFrame, percent: int) -> DataFrame:
 
     signed = skew_safe_join(skew_safe_join(pairs, side("u", "signature"), ["u"], "inner"), side("v", "signature"), ["v"], "inner")
     same = F.aggregate(F.zip_with("signature_u", "signature_v", lambda a, b: (a == b).cast("int")), F.lit(0), lambda a, b: a + b)
-    near = signed.filter(same >= MATCHES).select("u", "v")
+    near = signed.filter(same >= matches_needed(percent)).select("u", "v")
     whole = skew_safe_join(skew_safe_join(near, side("u", "shingles"), ["u"], "inner"), side("v", "shingles"), ["v"], "inner")
     both = F.size(F.array_intersect("shingles_u", "shingles_v"))
     return (whole.select("u", "v", both.alias("both"), (F.size("shingles_u") + F.size("shingles_v")).alias("total"))
@@ -92,6 +100,8 @@ def _similar(pairs: DataFrame, active: DataFrame, percent: int) -> DataFrame:
 
 def _link_blocks(percent: int):
     """A function that links the documents of two blocks across components, comparing whole shingle sets."""
+    matches = matches_needed(percent)
+
     def link(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
         ids, side = group["doc_id"].to_pylist(), group["side"].to_numpy()
@@ -109,7 +119,7 @@ def _link_blocks(percent: int):
         right = np.flatnonzero(side == 1) if side.any() else left
         for i in left:
             same = (signs[right] == signs[i]).sum(1)
-            for j in right[same >= MATCHES]:
+            for j in right[same >= matches]:
                 a, b = root(components[i]), root(components[j])
                 if a != b:
                     both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
@@ -157,7 +167,7 @@ def near_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     sets = sketches.filter("n_shingles > 0").groupBy("key_a", "key_b", "n_shingles").agg(F.min("doc_id").alias("first_id"))
     members = durable(skew_safe_join(sketches, sets, ["key_a", "key_b", "n_shingles"]).select(
         "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id"), F.when(F.col("doc_id") == F.col("first_id"), F.col("signature")).alias("signature")))
-    postings = durable(_postings(members.filter("signature IS NOT NULL").select("doc_id", "signature").dropDuplicates(["doc_id"])))
+    postings = durable(_postings(members.filter("signature IS NOT NULL").select("doc_id", "signature").dropDuplicates(["doc_id"]), matches_needed(percent)))
 
     short = postings.filter(F.col("n") <= SHORT_LIST).select("token", "doc_id")
     pairs = short.withColumnRenamed("doc_id", "u").join(short.withColumnRenamed("doc_id", "v"), "token").filter("u < v").select("u", "v")

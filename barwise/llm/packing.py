@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from barwise.llm.common import documents, durable
@@ -158,7 +159,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.drop_columns(["deal"]).columns, pa.array(sequences, pa.int64()), pa.array(offsets, pa.int64())],
                                              [*[c for c in batch.schema.names if c != "deal"], "sequence_id", "offset"])
 
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
+    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
     return dealt.repartition("length", "deal").sortWithinPartitions("length", "deal", "doc_id", "piece").mapInArrow(assign, schema)
 
 
