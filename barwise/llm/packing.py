@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from array import array
+from base64 import b64decode
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -28,36 +31,53 @@ _CACHE: dict[bytes, bytes] = {}
 _SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
 
-@lru_cache(2)
-def _tokenizer(path: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
-    _CACHE.clear()
-    return Tokenizer.from_file(path)
+#: How the vocabulary splits text before it merges bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
+@lru_cache(1)
+def _word_encoder(folder: str) -> Callable[[list[bytes]], list[bytes]]:
+    """A function that tokenizes words with the byte-level vocabulary in `folder`.
 
-def token_ids(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
+    Words of Latin letters take the quicker of two libraries that read the same vocabulary. Other characters, whose
+    classes depend on a library's Unicode version, and special tokens are left to the one that defines the ids.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
+    exact = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
+        ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    quick = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def encode(words: list[bytes]) -> list[bytes]:
+        texts = [w.decode() for w in words]
+        found = [array("I", quick(t)).tobytes() if max(t) < "\u0180" and "<|" not in t else None for t in texts]
+        others = [k for k, ids in enumerate(found) if ids is None]
+        for k, e in zip(others, exact.encode_batch_fast([texts[k] for k in others], add_special_tokens=False), strict=True):
+            found[k] = array("I", e.ids).tobytes()
+        return found
+    return encode
+
+
+def token_ids(texts: pa.Array, folder: str) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in a row, and where each text's ids start (one more for the end).
 
     A byte-level vocabulary never joins a blank and the word after it to what stands before, so texts are cut there
     and each different word is tokenized once.
     """
-    tokenizer = _tokenizer(path)
     data, offsets = text_bytes(texts)
     after = np.append(data[1:], 0) if len(data) else data
     cuts = np.flatnonzero((data == 32) & (after > 32) & ~np.isin(after, _SPACE_LEADS))
     codes, units, first = distinct_units(data, offsets, cuts)
-    ids = known_units(units, _CACHE, lambda new: (
-        np.array(e.ids, np.uint32).tobytes() for e in tokenizer.encode_batch_fast([u.decode() for u in new], add_special_tokens=False)))
-    values, begins = spread(ids, codes)
+    values, begins = spread(known_units(units, _CACHE, _word_encoder(folder)), codes)
     return values, begins[first]
 
 
-def _pieces(path: str, capacity: int):
+def _pieces(folder: str, capacity: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"], 16_000_000):
                 rows = batch.slice(part.start, part.stop - part.start)
-                values, begins = token_ids(rows["text"], path)
+                values, begins = token_ids(rows["text"], folder)
                 which, starts, lengths, sums = [], [], [], []
                 for k, (a, b) in enumerate(zip(begins[:-1], begins[1:], strict=True)):
                     ids = np.append(values[a:b], np.uint32(0)).astype("<u4")
@@ -163,20 +183,19 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return dealt.repartition("length", "deal").sortWithinPartitions("length", "deal", "doc_id", "piece").mapInArrow(assign, schema)
 
 
-def cut_and_pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
+def cut_and_pack(docs: DataFrame, tokenizers: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """Tokenize `docs` (doc_id, text), end each document with id 0 and pack all of them into sequences.
 
     Only documents longer than `capacity` are cut: into full pieces, the first of which may be shorter. Returns one
     row for each piece: doc_id, piece, start, length, ids_crc32, sequence_id and offset. Null texts count as empty and
-    consist of the closing id. Repeated rows are packed as often as they occur; other columns are ignored.
+    consist of the closing id. `tokenizers` is the vocabulary's folder, by default TOKENIZER_DIR. Repeated rows are packed as often as they occur; other columns are ignored.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    pieces = durable(texts.mapInArrow(_pieces(tokenizer, capacity), f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"))
+    pieces = durable(texts.mapInArrow(_pieces(tokenizers or os.environ["TOKENIZER_DIR"], capacity), f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"))
     return pack(pieces, capacity)
 
 
-def pack_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
-    """All documents packed into sequences of 2,048 tokens; `tokenizers` defaults to the folder in TOKENIZER_DIR."""
-    folder = tokenizers or os.environ["TOKENIZER_DIR"]
-    return cut_and_pack(documents(spark, data_dir), os.path.join(folder, "byte_bpe_50k.json"))
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 tokens."""
+    return cut_and_pack(documents(spark, data_dir))
