@@ -7,7 +7,6 @@ pass through as the operators' docstrings define.
 
 from __future__ import annotations
 
-import os
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +48,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents' token pieces, packed into sequences of 2,048 tokens."""
-    return packing.cut_and_pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return packing.cut_and_pack(docs)
 
 
 STAGES = [
