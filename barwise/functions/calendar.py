@@ -21,7 +21,7 @@ def quarter_end_flag(t: Column) -> Column:
 
 def parse_mixed_date(text: Column) -> tuple[Column, Column]:
     """Parse 'YYYY-MM-DD HH:MM:SS' or a bare 'YYYY-MM-DD'; returns (time, is_bare_date)."""
-    s = F.trim(text)
+    s = F.regexp_replace(text, r"^\s+|\s+$", "")
     full = F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss"))
     bare = F.try_to_timestamp(s, F.lit("yyyy-MM-dd"))
     return F.coalesce(full, bare), full.isNull() & bare.isNotNull()

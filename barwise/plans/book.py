@@ -25,7 +25,8 @@ def aggregate_book_levels(spark: SparkSession, data_dir: str, step: float = 1.0)
     x = raw_levels(read_book(spark, data_dir))
     price = F.col("price_text").try_cast("decimal(38,18)")
     st = F.lit(str(step)).cast("decimal(38,18)")
-    bucket = F.when(F.col("side") == "bid", F.floor(price / st)).otherwise(F.ceil(price / st)) * st
+    rest = F.pmod(price, st)  # a quotient would be rounded to a few decimals
+    bucket = F.when((F.col("side") == "bid") | (rest == 0), price - rest).otherwise(price - rest + st)
     x = x.where(price.isNotNull()).withColumn("bucket", bucket.cast("double")).withColumn("_p", price)
     return x.groupBy("snapshot_id", "side", "bucket").agg(
         F.sum("quantity").alias("quantity"), F.count_distinct("_p").alias("levels"))

@@ -4,23 +4,27 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime
+from hashlib import sha256
 
-from pyspark.sql import Column, SparkSession, functions as F
-from barwise.sources.tables import read_written
+from pyspark.sql import Column, SparkSession
+from barwise.sources.tables import read_written, remove_staging
 
 
 def rollover(spark: SparkSession, live: str, archive: str, is_old: Column, tag: str) -> tuple[int, int]:
     """Archive the rows matching ``is_old``, verify the counts, then drop them from ``live``.
 
-    The archive batch for ``tag`` (one cutoff) is replaced on a rerun, so retrying a
-    failed rollover never archives a row twice. The live table is rewritten from a
-    staged copy only after archived + kept equals the original row count. Returns
+    Earlier archive batches are never touched. A batch is named after the live table's files, so retrying a failed
+    rollover replaces its own batch, while late rows go to a batch of their own. Without old rows nothing is written.
+    The live table is rewritten from a staged copy only after archived + kept equals the original row count. Returns
     (archived_rows, kept_rows).
     """
     table = read_written(spark, live)
     original = table.count()
     old = table.where(is_old)
-    batch = f"{archive.rstrip('/')}/cutoff={tag}"
+    if old.isEmpty():
+        return 0, original
+    version = sha256("\n".join(sorted(table.inputFiles())).encode()).hexdigest()[:16]
+    batch = f"{archive.rstrip('/')}/cutoff={tag}/batch={version}"
     old.write.mode("overwrite").parquet(batch)
     archived = read_written(spark, batch).count()
     staging = f"{live.rstrip('/')}_staging/{uuid.uuid4().hex}"
@@ -29,6 +33,7 @@ def rollover(spark: SparkSession, live: str, archive: str, is_old: Column, tag:
     if archived + kept != original:
         raise RuntimeError(f"rollover of {live}: archived {archived} + kept {kept} != {original}")
     read_written(spark, staging).write.mode("overwrite").parquet(live)
+    remove_staging(spark, staging)
     return archived, kept
 
 

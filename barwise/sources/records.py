@@ -45,10 +45,20 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "kline_records")
 
 
+def time_of(millis: Column) -> Column:
+    """Epoch milliseconds as a timestamp; NULL outside the years 1 to 9999."""
+    return F.when(millis.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(millis))
+
+
+def is_object(v: Column) -> Column:
+    """Whether a parsed value is a JSON object."""
+    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
+
+
 def _get(v: Column, path: str, kind: str) -> Column:
     target = "bigint" if kind == "ms" else kind
     got = F.try_variant_get(v, f"${path}" if path.startswith("[") else f"$.{path}", target)
-    return F.timestamp_millis(got) if kind == "ms" else got
+    return time_of(got) if kind == "ms" else got
 
 
 def parsed_values(records: DataFrame) -> DataFrame:
@@ -56,7 +66,7 @@ def parsed_values(records: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     return (records.withColumn("_text", text)
             .withColumn("_v", F.try_parse_json(text))
-            .withColumn("_is_object", F.col("_v").isNotNull() & F.ltrim(F.col("_text")).startswith("{")))
+            .withColumn("_is_object", is_object(F.col("_v"))))
 
 
 def update_fields(v: Column, is_envelope: Column) -> dict[str, Column]:

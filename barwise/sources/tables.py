@@ -29,3 +29,21 @@ def read_written(spark: SparkSession, path: str) -> DataFrame:
         return df
     finally:
         spark.conf.set(key, before)
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and its path object."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written at ``path``. Storage errors are raised, not taken for a missing table."""
+    files, target = _file_system(spark, path)
+    return files.exists(target) and any(s.getPath().getName()[0] not in "_." for s in files.listStatus(target))
+
+
+def remove_staging(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the calling write has just made."""
+    files, target = _file_system(spark, path)
+    files.delete(target, True)

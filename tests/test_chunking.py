@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from barwise.plans import features, indicators, predictions
 from barwise.plans.common import positioned_bars
-from conftest import assert_same_rows
+from row_compare import assert_same_rows
 
 
 def _rows(df):

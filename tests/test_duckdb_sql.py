@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from barwise.plans import book, features, history, indicators, predictions, publish, records, scoring, serving, stats
-from conftest import assert_same_rows, duck_rows
+from row_compare import assert_same_rows, duck_rows
 
 BARS = ("bar_history",)
 RECS = ("kline_records",)
