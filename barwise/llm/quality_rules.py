@@ -129,7 +129,7 @@ def learn_rules(labelled: DataFrame) -> list[list[Condition]]:
     found = rows.agg(*[F.percentile_approx(c, QUANTILES, 10000).alias(name) for name, c in features().items()]).first()
     cuts = {name: sorted(set(found[name] or [])) for name in features()}
     rules: list[list[Condition]] = []
-    while len(rules) < MOST_RULES:
+    while len(rules) < MOST_RULES and any(cuts.values()):
         grown, kept_back = rows.filter("_part > 0"), rows.filter("_part = 0")
         rule = _prune(_grow(grown, cuts), grown, kept_back)
         if not rule:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 from heapq import heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,8 @@ from barwise.llm.common import documents
 from barwise.llm.words import distinct_units, known_units, slices, spread, text_bytes
 
 BLANK = "▁"
+#: Words up to this many characters are merged in a plain list, and what stands in it for a pair that is no piece.
+SHORT, LAST = 40, float("inf")
 
 
 class Encoder:
@@ -28,8 +32,9 @@ class Encoder:
         self.library = library = SentencePieceProcessor(model_file=path)
         ids = range(library.get_piece_size())
         self.bytes = {int(library.id_to_piece(i)[3:5], 16): i for i in ids if library.is_byte(i)}
-        self.scores = {library.id_to_piece(i): (-library.get_score(i), i) for i in ids
-                       if not (library.is_byte(i) or library.is_control(i) or library.is_unknown(i) or library.is_unused(i))}
+        self.ids = {library.id_to_piece(i): i for i in ids
+                    if not (library.is_byte(i) or library.is_control(i) or library.is_unknown(i) or library.is_unused(i))}
+        self.ranks = {piece: -library.get_score(i) for piece, i in self.ids.items()}  # the lowest is joined first
         self.cache: dict[bytes, bytes] = {}
 
     def encode_word(self, word: str) -> list[int]:
@@ -38,13 +43,15 @@ class Encoder:
         An agenda holds the adjacent symbols that form a piece together. The pair of the highest score, the leftmost
         of equals, is joined next and makes up to two new pairs; pairs whose symbols have changed are passed over.
         """
-        symbols, scores = list(word), self.scores
+        if len(word) <= SHORT:
+            return self._ids(self._merge_short(list(word)))
+        symbols, ranks = list(word), self.ranks
         before, after = list(range(-1, len(word) - 1)), list(range(1, len(word) + 1))
         agenda: list[tuple[float, int, int, str]] = []
 
         def add(left: int, right: int) -> None:
-            if left >= 0 and right < len(symbols) and (found := scores.get(joined := symbols[left] + symbols[right])):
-                heappush(agenda, (found[0], left, right, joined))
+            if left >= 0 and right < len(symbols) and (joined := symbols[left] + symbols[right]) in ranks:
+                heappush(agenda, (ranks[joined], left, right, joined))
 
         for k in range(len(word) - 1):
             add(k, k + 1)
@@ -57,9 +64,30 @@ class Encoder:
                     before[after[left]] = left
                 add(before[left], left)
                 add(left, after[left])
+        return self._ids(filter(None, symbols))
+
+    def _merge_short(self, symbols: list[str]) -> list[str]:
+        """The same agenda for few symbols: a plain list, with the score of each symbol and the next one in its place."""
+        find = self.ranks.get
+        agenda = [find(a + b, LAST) for a, b in pairwise(symbols)]
+        while agenda and (best := min(agenda)) < LAST:
+            k = agenda.index(best)
+            symbols[k : k + 2] = [symbols[k] + symbols[k + 1]]
+            del agenda[k]
+            if k:
+                agenda[k - 1] = find(symbols[k - 1] + symbols[k], LAST)
+            if k < len(agenda):
+                agenda[k] = find(symbols[k] + symbols[k + 1], LAST)
+        return symbols
+
+    def _ids(self, symbols: Iterable[str]) -> list[int]:
+        """Ids of merged symbols; one that is no piece is written as its bytes."""
         ids: list[int] = []
-        for symbol in filter(None, symbols):
-            ids += [scores[symbol][1]] if symbol in scores else [self.bytes[b] for b in symbol.encode()]
+        for symbol in symbols:
+            if symbol in self.ids:
+                ids.append(self.ids[symbol])
+            else:
+                ids += [self.bytes[b] for b in symbol.encode()]
         return ids
 
     def encode_new(self, units: list[bytes]) -> list[bytes]:
@@ -70,7 +98,7 @@ class Encoder:
         for word, ids, expected in zip(words, found, self.library.encode([w[1:] for w in words], num_threads=1), strict=True):
             if ids != expected and word != " ":
                 raise ValueError(f"the sentencepiece library encodes {word!r} as {expected}, not {ids}")
-        return [np.array(ids, np.uint32).tobytes() for ids in found]
+        return [array("I", ids).tobytes() for ids in found]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids start (one more for the end).

@@ -43,8 +43,11 @@ def fit_pu(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: floa
 
     The risk of taking unlabelled texts as negative is corrected by the share `prior` of positives among them. When
     the corrected part falls below zero, the model has begun to learn the unlabelled positives by heart, and the step
-    goes against that part alone.
+    goes against that part alone. Without texts of either kind, every score is low.
     """
+    if not positive or not unlabelled:
+        return np.zeros(0, np.int64), np.zeros(0), -10.0
+
     def frequencies(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         return np.unique(np.concatenate([*sets, np.zeros(0, np.int64)]), return_counts=True)
 
@@ -52,8 +55,8 @@ def fit_pu(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: floa
     other, n_other = frequencies(unlabelled)
     place = np.minimum(np.searchsorted(other, words), max(len(other) - 1, 0))
     among = np.where(other[place] == words, n_other[place], 0) if len(other) else np.zeros(len(words))
-    p, u = n_positive / max(len(positive), 1), among / max(len(unlabelled), 1)
-    contrast = (p - u) / np.sqrt((p + u + 1e-9) / max(min(len(positive), len(unlabelled)), 1))
+    p, u = n_positive / len(positive), among / len(unlabelled)
+    contrast = (p - u) / np.sqrt((p + u + 1e-9) / min(len(positive), len(unlabelled)))
     best = np.argsort(-np.abs(contrast), kind="stable")[:MOST_WORDS]
     telling = (contrast > 1.5) & (n_positive >= 4) & (prior * p > u / 3)  # at least a third of its texts are positive
     words = np.sort(words[best[telling[best]]])
@@ -67,20 +70,20 @@ def fit_pu(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: floa
     is_positive = np.arange(len(sets)) < len(positive)
 
     weights, bias = np.zeros(len(words)), 0.0
-    moment, spread_ = np.zeros(len(words) + 1), np.zeros(len(words) + 1)
+    moment, squares = np.zeros(len(words) + 1), np.zeros(len(words) + 1)
     for step in range(1, steps + 1):
         score = 1 / (1 + np.exp(-(np.bincount(owner, weights[place], len(sets)) + bias)))
         slope = score * (1 - score)  # of the sigmoid loss of being called positive
         negative = score[~is_positive].mean() - prior * score[is_positive].mean()
-        towards = np.where(is_positive, -prior / max(len(positive), 1), 1 / max(len(unlabelled), 1)) * slope
+        towards = np.where(is_positive, -prior / len(positive), 1 / len(unlabelled)) * slope
         if negative >= 0:
-            towards += np.where(is_positive, -prior / max(len(positive), 1), 0) * slope
+            towards += np.where(is_positive, -prior / len(positive), 0) * slope
         else:
             towards = -towards
         gradient = np.append(np.bincount(place, towards[owner], len(words)) + decay * weights, towards.sum())
         moment = 0.9 * moment + 0.1 * gradient
-        spread_ = 0.999 * spread_ + 0.001 * gradient**2
-        change = rate * (moment / (1 - 0.9**step)) / (np.sqrt(spread_ / (1 - 0.999**step)) + 1e-8)
+        squares = 0.999 * squares + 0.001 * gradient**2
+        change = rate * (moment / (1 - 0.9**step)) / (np.sqrt(squares / (1 - 0.999**step)) + 1e-8)
         weights, bias = weights - change[:-1], bias - change[-1]
     return words, weights, float(bias)
 

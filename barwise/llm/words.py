@@ -113,7 +113,9 @@ def distinct_units(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> t
     Returns the number of each unit in order, the different units, and the index of each text's first unit (one more
     for the end). Work that depends on a unit alone is then done once for each different unit.
     """
-    starts = np.unique(np.concatenate([cuts, offsets[:-1][np.diff(offsets) > 0]]))
+    marks = np.zeros(len(data) + 1, bool)
+    marks[cuts] = marks[offsets] = True
+    starts = np.flatnonzero(marks[:-1])
     bounds = np.append(starts, len(data)).astype(np.int64)
     units = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
     units = units.dictionary_encode()
@@ -121,7 +123,7 @@ def distinct_units(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> t
 
 
 def known_units(units: list[bytes], cache: dict[bytes, bytes], encode: Callable[[list[bytes]], Iterable[bytes]],
-                most: int = 400_000) -> list[bytes]:
+                most: int = 800_000) -> list[bytes]:
     """What `encode` gives for each unit, asking it only for those not in `cache`, which is emptied at `most` entries."""
     if len(cache) > most:
         cache.clear()
