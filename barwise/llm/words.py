@@ -123,7 +123,7 @@ def distinct_units(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> t
 
 
 def known_units(units: list[bytes], cache: dict[bytes, bytes], encode: Callable[[list[bytes]], Iterable[bytes]],
-                most: int = 800_000) -> list[bytes]:
+                most: int = 500_000) -> list[bytes]:
     """What `encode` gives for each unit, asking it only for those not in `cache`, which is emptied at `most` entries."""
     if len(cache) > most:
         cache.clear()
