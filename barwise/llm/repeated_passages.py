@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from hashlib import sha256
 
 import numpy as np
@@ -10,108 +11,115 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm.common import documents, durable
-from barwise.llm.words import BASE, BYTE_VALUES, mix, powers
+from barwise.llm.common import documents, durable, skew_safe_join
+from barwise.llm.words import BASE, BYTE_VALUES, mix, powers, slices, text_bytes
 
-#: Length of a repeated string in bytes, and of the shorter strings that stand for it in the first comparison.
-LENGTH, GRAM = 200, 100
-#: Groups into which window hashes are dealt for each million candidate windows.
-WINDOWS_A_BUCKET = 1_000_000
+#: Length of a repeated string in bytes.
+LENGTH = 200
+#: Lengths of the strings that stand for their surroundings, one for each comparison; the last one compares exactly.
+GRAMS = (60, 184, LENGTH)
 
+Batches = Iterator[pa.RecordBatch]
 
-def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of each string of `length` bytes in `data`."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * powers(BASE, len(data)), out=sums[1:])
-    n = max(len(data) - length + 1, 0)
-    return mix((sums[length:] - sums[:-length])[:n] * powers(pow(BASE, -1, 2**64), len(data) + 1)[:n]) if n else sums[:0]
 
+def stretches(data: np.ndarray, offsets: np.ndarray, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut the windows of LENGTH bytes of all texts into runs that share their anchor.
 
-def anchors(data: np.ndarray) -> np.ndarray:
-    """For each window of LENGTH bytes, the smallest hash of the GRAM-byte strings in it: equal for equal windows."""
-    smallest, width, needed = string_hashes(data, GRAM), 1, LENGTH - GRAM + 1
-    while width < needed and len(smallest):
+    A window's anchor is the leftmost of its strings of `gram` bytes with the smallest hash, so equal windows have
+    equal anchors. Returns each run's first window, its number of windows, and the hashes of its anchor and of all bytes
+    that it covers. Two equal windows never lie in one run.
+    """
+    m = len(data) - LENGTH + 1
+    long = np.diff(offsets) >= LENGTH
+    if not long.any():
+        return (np.zeros(0, np.int64),) * 4
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[data] * powers(BASE, len(data)), out=sums[1:])
+    inverse = powers(pow(BASE, -1, 2**64), len(data) + 1)
+    grams = mix((sums[gram:] - sums[:-gram]) * inverse[: len(data) - gram + 1])
+    smallest, width, needed = grams, 1, LENGTH - gram + 1
+    while width < needed:
         step = min(width, needed - width)
         smallest = np.minimum(smallest[:-step], smallest[step:])
         width += step
-    return smallest
-
-
-def repeats_inside(hashes: np.ndarray) -> np.ndarray:
-    """Which of `hashes` occur again among them."""
-    order = np.argsort(hashes, kind="stable")
-    same = hashes[order][1:] == hashes[order][:-1]
-    out = np.zeros(len(hashes), bool)
-    out[order[1:]] |= same
-    out[order[:-1]] |= same
-    return out
-
-
-def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-    for k, text in enumerate(batch["text"]):
-        yield k, np.frombuffer(text.as_buffer() or b"", np.uint8) if len(text.as_py()) else np.zeros(0, np.uint8)
-
-
-def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for k, data in _texts(batch):
-            found = np.unique(anchors(data)).view(np.int64)
-            if len(found):
-                yield pa.record_batch({"row": pa.array(np.full(len(found), batch["row"][k].as_py())), "anchor": found})
-
-
-def _candidates(data: np.ndarray, shared: pa.Scalar, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all windows, the positions of those with a shared anchor in the order of their bucket, and buckets."""
-    hashes = string_hashes(data, LENGTH)
-    known = np.sort(np.asarray(shared.values)).view(np.int64) if shared.is_valid else np.zeros(0, np.int64)
-    places = np.flatnonzero(np.isin(anchors(data).view(np.int64), known)) if len(known) else np.zeros(0, np.int64)
-    bucket = (hashes[places] % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    return hashes, places[order], bucket[order]
-
-
-def _window_rows(buckets: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    cuts = np.ones(m + 1, bool)
+    cuts[1:m] = (smallest[1:] != smallest[:-1]) | (grams[: m - 1] == smallest[:-1])  # the anchor changes or is left behind
+    begins, ends = offsets[:-1][long], offsets[1:][long] - LENGTH + 1
+    cuts[begins] = cuts[ends] = True
+    starts = np.flatnonzero(cuts)
+    starts, stops = starts[:-1], starts[1:]
+    inside = starts < ends[np.searchsorted(begins, starts, "right") - 1]
+    inside &= starts >= begins[0]
+    starts, stops = starts[inside], stops[inside]
+    whole = mix((sums[stops + LENGTH - 1] - sums[starts]) * inverse[starts])
+    return starts, stops - starts, smallest[starts].view(np.int64), whole.view(np.int64)
+
+
+def _runs(gram: int) -> Callable[[Batches], Batches]:
+    def run(batches: Batches) -> Batches:
         for batch in batches:
-            for k, data in _texts(batch):
-                hashes, places, bucket = _candidates(data, batch["shared"][k], buckets)
-                if len(places):
-                    numbers, starts = np.unique(bucket, return_index=True)
-                    yield pa.record_batch({"row": pa.array(np.full(len(numbers), batch["row"][k].as_py())), "bucket": numbers,
-                                           "windows": pa.array([x.tobytes() for x in np.split(hashes[places], starts[1:])], pa.binary())})
+            for part in slices(batch["text"], 500_000):
+                own = batch.slice(part.start, part.stop - part.start)
+                data, offsets = text_bytes(own["text"])
+                starts, windows, anchor, whole = stretches(data, offsets, gram)
+                text = np.searchsorted(offsets, starts, "right") - 1
+                first = own["start"].to_numpy()[text]
+                yield pa.record_batch({"key": own["key"].to_numpy()[text], "start": first, "at": starts - offsets[text] + first,
+                                       "windows": windows, "anchor": anchor, "whole": whole})
     return run
 
 
-def _shared_windows(group: pa.Table) -> pa.Table:
-    """For each document's windows in a bucket, one bit each: whether another document has the window too."""
-    found = [np.frombuffer(x.as_py(), np.uint64) for x in group["windows"]]
-    distinct = np.concatenate([np.unique(x) for x in found])
-    distinct.sort()
-    twice = np.unique(distinct[1:][distinct[1:] == distinct[:-1]])
-    return pa.table({"row": group["row"], "bucket": group["bucket"], "bits": pa.array([np.packbits(np.isin(x, twice)).tobytes() for x in found], pa.binary())})
+def _cut(batches: Batches) -> Batches:
+    """The bytes that each of a text's `runs` covers, as texts of their own."""
+    for batch in batches:
+        for key, start, text, runs in zip(*(batch[c] for c in ("key", "start", "text", "runs")), strict=True):
+            at, windows = (runs.values.field(k).to_numpy() for k in (0, 1))
+            data, first = text.as_py(), start.as_py()
+            yield pa.record_batch({"key": np.full(len(at), key.as_py()), "start": at, "text": pa.array(
+                [data[a - first : a - first + n + LENGTH - 1] for a, n in zip(at.tolist(), windows.tolist(), strict=True)], pa.binary())})
 
 
-def _removal(buckets: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for k, data in _texts(batch):
-                hashes, places, bucket = _candidates(data, batch["shared"][k], buckets)
-                again = repeats_inside(hashes)
-                bits = {x["bucket"]: x["bits"] for x in batch["found"][k].as_py() or []}
-                for number in np.unique(bucket):
-                    at = places[bucket == number]
-                    again[at] |= np.unpackbits(np.frombuffer(bits[number], np.uint8), count=len(at)).astype(bool)
-                change = np.zeros(len(data) + 1, np.int64)
-                starts = np.flatnonzero(again)
-                np.add.at(change, starts, 1)
-                np.add.at(change, starts + LENGTH, -1)
-                gone = np.cumsum(change[:-1]) > 0
-                out.append((len(data), int(gone.sum()), int(np.count_nonzero(np.diff(np.append(0, gone.astype(np.int8))) == 1)), data[~gone].tobytes()))
-            columns = list(zip(*out, strict=True)) or [[], [], [], []]
-            yield pa.record_batch({"doc_id": batch["doc_id"], **{name: pa.array(values, pa.int64()) for name, values in zip(("n_bytes", "n_removed", "n_spans"), columns, strict=False)},
-                                   "kept_sha256": pa.array([sha256(x).hexdigest() for x in columns[3]], pa.string()), "kept": pa.array(columns[3], pa.binary())})
-    return run
+def _remove(batches: Batches) -> Batches:
+    for batch in batches:
+        out = []
+        for text, runs in zip(batch["text"], batch["runs"], strict=True):
+            data = np.frombuffer(text.as_py(), np.uint8)
+            change = np.zeros(len(data) + 1, np.int64)
+            if runs.is_valid:
+                at, windows = (runs.values.field(k).to_numpy() for k in (0, 1))
+                np.add.at(change, at, 1)
+                np.add.at(change, at + windows + LENGTH - 1, -1)
+            gone = np.cumsum(change[:-1]) > 0
+            spans = np.count_nonzero(gone[1:] > gone[:-1]) + int(gone[:1].sum())
+            kept = data[~gone].tobytes()
+            out.append((len(data), len(data) - len(kept), spans, sha256(kept).hexdigest(), kept))
+        columns = list(zip(*out, strict=True)) or [[]] * 5
+        kinds = {"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept_sha256": pa.string(), "kept": pa.binary()}
+        yield pa.record_batch({"doc_id": batch["doc_id"]} | {c: pa.array(x, kind) for (c, kind), x in zip(kinds.items(), columns, strict=True)})
+
+
+def _run_lists(runs: DataFrame, keys: list[str]) -> DataFrame:
+    """The different runs of each text; copies of a text add nothing, so a list is never longer than its text."""
+    return runs.groupBy(*keys).agg(F.collect_set(F.struct("at", "windows")).alias("runs"))
+
+
+def repeated_runs(texts: DataFrame) -> DataFrame:
+    """Runs of windows that all start elsewhere too, as (key, at, windows), for texts given as (key, start, text).
+
+    Texts are cut into runs around an anchor. An anchor that occurs once rules its run out. If all runs around an anchor
+    are equal, they are repeated as a whole. Only the others, mostly at the ends of repeated passages, are compared
+    again with longer anchors, and at last window by window.
+    """
+    found = []
+    for gram in GRAMS:
+        runs = texts.mapInArrow(_runs(gram), "key long, start long, at long, windows long, anchor long, whole long")
+        anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("whole") == F.max("whole")).alias("equal"))
+        shared = durable(skew_safe_join(runs.drop("whole"), anchors.filter("n > 1").drop("n"), ["anchor"], "inner").drop("anchor"))
+        found.append(shared.filter("equal").select("key", "at", "windows"))
+        if gram < LENGTH:
+            unequal = _run_lists(shared.filter("NOT equal"), ["key", "start"])
+            texts = durable(skew_safe_join(texts, unequal, ["key", "start"], "inner").mapInArrow(_cut, "key long, start long, text binary"))
+    return reduce(DataFrame.union, found)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -120,23 +128,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Takes `doc_id` and `text`, as UTF-8 bytes; other columns are ignored. Returns doc_id, n_bytes, n_removed, n_spans
     (maximal removed runs), kept_sha256 and kept (the remaining bytes). Strings do not cross documents, may overlap
     and may repeat within a document. Null texts count as empty. Repeated rows are copies of each other.
-
-    Repeats inside a document are found there. For the others, each window has an anchor, the smallest hash of the
-    shorter strings in it. Only windows whose anchor occurs in several documents are compared, by their hashes.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    rows = durable(texts.withColumn("row", F.monotonically_increasing_id()))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")).withColumn("key", F.xxhash64("text"))
+    lists = _run_lists(repeated_runs(texts.select("key", F.lit(0).cast("long").alias("start"), "text")), ["key"])
     kind = texts.schema["doc_id"].dataType.simpleString()
-    found = durable(rows.select("row", "text").mapInArrow(_anchor_rows, "row long, anchor long"))
-    often = found.groupBy("anchor").count().filter("count > 1").select("anchor")
-    shared = found.join(often, "anchor").groupBy("row").agg(F.collect_list("anchor").alias("shared"))
-    marked = durable(rows.join(shared, "row", "left"))
-    size = marked.filter("shared IS NOT NULL").agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = int(size // WINDOWS_A_BUCKET) + 1
-    windows = marked.filter("shared IS NOT NULL").select("row", "text", "shared").mapInArrow(_window_rows(buckets), "row long, bucket long, windows binary")
-    bits = windows.groupBy("bucket").applyInArrow(_shared_windows, "row long, bucket long, bits binary")
-    bits = bits.groupBy("row").agg(F.collect_list(F.struct("bucket", "bits")).alias("found"))
-    return marked.join(bits, "row", "left").mapInArrow(_removal(buckets), f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    return skew_safe_join(texts, lists, ["key"]).mapInArrow(
+        _remove, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
