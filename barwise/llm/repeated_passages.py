@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm.common import documents, durable, skew_safe_join
+from barwise.llm.common import documents, skew_safe_join, stored
 from barwise.llm.words import BASE, BYTE_VALUES, mix, powers, slices, text_bytes
 
 #: Length of a repeated string in bytes.
@@ -72,11 +72,15 @@ def _runs(gram: int) -> Callable[[Batches], Batches]:
 def _cut(batches: Batches) -> Batches:
     """The bytes that each of a text's `runs` covers, as texts of their own."""
     for batch in batches:
-        for key, start, text, runs in zip(*(batch[c] for c in ("key", "start", "text", "runs")), strict=True):
-            at, windows = (runs.values.field(k).to_numpy() for k in (0, 1))
-            data, first = text.as_py(), start.as_py()
-            yield pa.record_batch({"key": np.full(len(at), key.as_py()), "start": at, "text": pa.array(
-                [data[a - first : a - first + n + LENGTH - 1] for a, n in zip(at.tolist(), windows.tolist(), strict=True)], pa.binary())})
+        for part in slices(batch["text"], 500_000):
+            own = batch.slice(part.start, part.stop - part.start)
+            data, offsets = text_bytes(own["text"])
+            text = np.repeat(np.arange(len(own)), own["runs"].value_lengths().to_numpy())
+            at, windows = (own["runs"].flatten().field(k).to_numpy() for k in (0, 1))
+            begins = (offsets[text] + at - own["start"].to_numpy()[text]).tolist()
+            whole = data.tobytes()
+            pieces = [whole[a : a + n + LENGTH - 1] for a, n in zip(begins, windows.tolist(), strict=True)]
+            yield pa.record_batch({"key": own["key"].to_numpy()[text], "start": at, "text": pa.array(pieces, pa.binary())})
 
 
 def _remove(batches: Batches) -> Batches:
@@ -106,19 +110,27 @@ def _run_lists(runs: DataFrame, keys: list[str]) -> DataFrame:
 def repeated_runs(texts: DataFrame) -> DataFrame:
     """Runs of windows that all start elsewhere too, as (key, at, windows), for texts given as (key, start, text).
 
-    Texts are cut into runs around an anchor. An anchor that occurs once rules its run out. If all runs around an anchor
-    are equal, they are repeated as a whole. Only the others, mostly at the ends of repeated passages, are compared
-    again with longer anchors, and at last window by window.
+    Texts are cut into runs around an anchor. An anchor that occurs once rules its run out, and runs that equal another
+    one are repeated as a whole. Where runs around an anchor differ, mostly at the ends of repeated passages, one of
+    each kind is compared again with longer anchors, and at last window by window.
     """
     found = []
     for gram in GRAMS:
         runs = texts.mapInArrow(_runs(gram), "key long, start long, at long, windows long, anchor long, whole long")
         anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("whole") == F.max("whole")).alias("equal"))
-        shared = durable(skew_safe_join(runs.drop("whole"), anchors.filter("n > 1").drop("n"), ["anchor"], "inner").drop("anchor"))
-        found.append(shared.filter("equal").select("key", "at", "windows"))
-        if gram < LENGTH:
-            unequal = _run_lists(shared.filter("NOT equal"), ["key", "start"])
-            texts = durable(skew_safe_join(texts, unequal, ["key", "start"], "inner").mapInArrow(_cut, "key long, start long, text binary"))
+        # Complemented anchors give the join a shuffle of its own, in which adaptive execution can split a hot anchor.
+        flip = F.expr("~anchor").alias("anchor")
+        shared = runs.select("key", "start", "at", "windows", "whole", flip).join(anchors.filter("n > 1").select(flip, "equal"), "anchor")
+        if gram == LENGTH:
+            found.append(shared.select("key", "at", "windows"))
+            break
+        shared = stored(shared)
+        unequal = shared.filter("NOT equal")
+        kinds = stored(unequal.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "start", "at", "windows")).alias("one")))
+        again = skew_safe_join(unequal, kinds.filter("n > 1").select("anchor", "whole"), ["anchor", "whole"], "inner")
+        found += [shared.filter("equal").select("key", "at", "windows"), again.select("key", "at", "windows")]
+        lists = _run_lists(kinds.select("one.*"), ["key", "start"])
+        texts = stored(texts.dropDuplicates(["key", "start"]).join(lists, ["key", "start"]).mapInArrow(_cut, "key long, start long, text binary"))
     return reduce(DataFrame.union, found)
 
 
