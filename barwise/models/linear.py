@@ -53,6 +53,12 @@ def load_linear_model(spark: SparkSession, data_dir: str, model_id: str = "ohlc_
                        tuple(float(r["weight"]) for r in rows), float(rows[0]["intercept"]))
 
 
+def load_linear_models(spark: SparkSession, data_dir: str) -> list[LinearModel]:
+    """Every stored model version; the table of coefficients does not grow with the data."""
+    versions = read_table(spark, data_dir, "model_coefs").select("model_id", "version").distinct()
+    return [load_linear_model(spark, data_dir, r["model_id"], r["version"]) for r in versions.orderBy("model_id", "version").collect()]
+
+
 def as_pipeline(model: LinearModel, output: str = "prediction") -> PipelineModel:
     """The model as a Spark ML pipeline whose SQL stage names each feature in order."""
     stage = SQLTransformer(statement=f"SELECT *, {model.sql()} AS `{output}` FROM __THIS__")

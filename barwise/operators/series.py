@@ -47,6 +47,37 @@ def with_position(bars: DataFrame, keys: list[str] = SERIES, order: str = "open_
             .drop("_bucket", "_base"))
 
 
+def join_small(df: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
+    """Join per-key statistics to the rows they describe, without gathering a key's rows for later steps.
+
+    A digest of the keys as one more join key gives the join shuffles of its own. Adaptive execution can then
+    split a hot key, and an aggregate or window that follows on finer keys shuffles again.
+    """
+    digest = F.xxhash64(*keys).alias("_digest")
+    return df.select("*", digest).join(stats.select("*", digest), [*keys, "_digest"]).drop("_digest")
+
+
+def counts_below(df: DataFrame, keys: list[str], value: str, count: str, buckets: int = 1024) -> DataFrame:
+    """Add ``below``, the sum of ``count`` over smaller values of the same key, and ``total``, the key's whole sum.
+
+    ``value`` must be unique within a key. Values fall into equal-width buckets; a bucket's start is the running
+    sum over the small table of buckets.
+    """
+    v = F.col(value)
+    x = join_small(df, df.groupBy(*keys).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi")), keys)
+    x = x.withColumn("_bucket", F.when(F.col("_hi") == F.col("_lo"), F.lit(0)).otherwise(
+        F.floor((v - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * buckets)).cast("int")).drop("_lo", "_hi")
+    sums = x.groupBy(*keys, "_bucket").agg(F.sum(count).alias("_sum"))
+    whole = Window.partitionBy(*keys)
+    earlier = whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select(*keys, "_bucket", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"),
+                         F.sum("_sum").over(whole).alias("total"))
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    return (x.join(starts, [*keys, "_bucket"])
+            .withColumn("below", F.col("_start") + F.coalesce(F.sum(count).over(inside), F.lit(0)))
+            .drop("_bucket", "_start"))
+
+
 def rolling(df: DataFrame, columns: Callable[[WindowSpec], dict[str, Column] | list[dict[str, Column]]],
             before: int, after: int = 0, keys: list[str] = SERIES,
             chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -60,12 +91,13 @@ def rolling(df: DataFrame, columns: Callable[[WindowSpec], dict[str, Column] | l
     Warm-up conditions should test the global position ``i``.
     """
     size = max(chunk_rows, 1)
-    x = with_chunk_copies(df, before, after, size)
-    w = Window.partitionBy(*keys, "_chunk").orderBy("i")
+    # One combined key: rows that an earlier join gathered by series are spread by chunk again.
+    x = with_chunk_copies(df, before, after, size).withColumn("_part", F.struct(*keys, "_chunk"))
+    w = Window.partitionBy("_part").orderBy("i")
     steps = columns(w)
     for step in steps if isinstance(steps, list) else [steps]:
         x = x.withColumns(step)
-    return x.where(F.col("_chunk") == F.col("_home")).drop("_chunk", "_home")
+    return x.where(F.col("_chunk") == F.col("_home")).drop("_part", "_chunk", "_home")
 
 
 def with_chunk_copies(df: DataFrame, before: int, after: int, size: int) -> DataFrame:

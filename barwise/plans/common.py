@@ -36,3 +36,7 @@ WITH clean AS (
   FROM clean
 )
 """
+
+# The same over the bars of every interval, daily and weekly ones included.
+ALL_CLEAN_BARS_SQL = CLEAN_BARS_SQL.replace(
+    "FROM bar_history", "FROM (SELECT * FROM bar_history UNION ALL BY NAME SELECT * FROM coarse_bar_history)")

@@ -36,12 +36,16 @@ def ensure_tables(spark: SparkSession, database: str, location: str, drop: bool
 
 def table_lifecycle(spark: SparkSession, data_dir: str, database: str = "app_data", location: str | None = None,
                     drop: bool = False, truncate: bool = False) -> DataFrame:
-    """Ensure the tables exist, load the current predictions, and report each table's rows."""
+    """Ensure the tables exist, fill an empty prediction table from the log, and report each table's rows.
+
+    Stored predictions stay as they are.
+    """
     base = location or run_dir(spark, "catalog")
     ensure_tables(spark, database, base, drop, truncate)
     current = load_current_predictions(spark, data_dir).select(
         "open_time", "close_time", "actual_close", "predicted_close", "scored_at", "symbol", "interval")
-    current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(f"{database}.predictions")
+    if spark.table(f"{database}.predictions").isEmpty():
+        current.write.insertInto(f"{database}.predictions")
     return spark.createDataFrame(
         [(t, spark.table(f"{database}.{t}").count()) for t in ("kline_updates", "predictions")],
         "table_name string, rows bigint")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from barwise.functions.intervals import interval_ms
 from barwise.operators.asof import asof_join
-from barwise.operators.series import CHUNK_ROWS, rolling, with_position
+from barwise.operators.series import CHUNK_ROWS, counts_below, rolling, with_position
 from barwise.schemas import BAR_KEY, SERIES
 from barwise.session import run_dir
 from barwise.sinks.keyed import upsert
@@ -61,11 +61,10 @@ def roc_auc(spark: SparkSession, data_dir: str, chunk_rows: int = CHUNK_ROWS) ->
         (F.col("predicted_close") - F.col("_prev")).alias("score"))
     per_score = p.groupBy(*SERIES, "score").agg(F.count_if(F.col("label") == 1).alias("pos"),
                                                 F.count_if(F.col("label") == 0).alias("neg"))
-    below = Window.partitionBy(*SERIES).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_score.withColumn("_neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
+    ranked = counts_below(per_score, SERIES, "score", "neg")
     agg = ranked.groupBy(*SERIES).agg(
         F.sum("pos").cast("bigint").alias("positives"), F.sum("neg").cast("bigint").alias("negatives"),
-        F.sum(F.col("pos") * (F.col("_neg_below") + F.col("neg") * 0.5)).alias("_wins"))
+        F.sum(F.col("pos") * (F.col("below") + F.col("neg") * 0.5)).alias("_wins"))
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                  F.col("_wins") / (F.col("positives") * F.col("negatives")))
     return agg.select(*SERIES, "positives", "negatives", auc.alias("auc"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from barwise.functions.text import lower_simple
 from barwise.operators import indicators as ind
 from barwise.operators.series import CHUNK_ROWS, rolling
 from barwise.plans.common import CLEAN_BARS_SQL, positioned_bars
@@ -35,7 +36,7 @@ def backfill_records(bars: DataFrame, partitions: int = 1) -> DataFrame:
     # Each field's text form is written unquoted, so numbers stay JSON numbers.
     value = F.concat(F.lit("["), F.array_join(F.array(*[
         F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in HISTORY_FIELDS]), ","), F.lit("]"))
-    return bars.select(*BAR_KEY, F.concat(F.lower("symbol"), F.lit("_"), F.col("interval")).alias("topic"),
+    return bars.select(*BAR_KEY, F.concat(lower_simple("symbol"), F.lit("_"), F.col("interval")).alias("topic"),
                        backfill_key().alias("key"), value.alias("value"),
                        F.pmod(F.col("timestamp"), F.lit(partitions)).cast("int").alias("partition"))
 
@@ -64,7 +65,7 @@ def envelope_republish(spark: SparkSession, data_dir: str, out: str | None = Non
         F.col("quote_volume").alias("quoteAssetVolume"), F.col("taker_buy_volume").alias("takerBuyBaseAssetVolume"),
         F.col("taker_buy_quote_volume").alias("takerBuyQuoteAssetVolume"), F.col("ignore").alias("ignore"))
     recs = env.select(F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
-                      F.concat(F.lower("symbol"), F.lit("_"), F.col("interval")).alias("topic"),
+                      F.concat(lower_simple("symbol"), F.lit("_"), F.col("interval")).alias("topic"),
                       F.to_json(flat, {"ignoreNullFields": "false"}).alias("value"))
     target = out or run_dir(spark, "envelopes")
     write_records(recs, target)
@@ -80,7 +81,7 @@ def history_csv_export(spark: SparkSession, data_dir: str, root: str | None = No
     bars = positioned_bars(spark, data_dir, extra=HISTORY_EXTRA)
     chunks = bars.withColumn("file_number", F.floor(F.col("i") / rows_per_file).cast("int"))
     target = root or run_dir(spark, "history_csv")
-    write_csv_chunks(spark, chunks, target, HISTORY_FIELDS, prefix, overwrite)
+    write_csv_chunks(chunks, target, HISTORY_FIELDS, prefix, overwrite)
     return chunks.groupBy(*SERIES, "file_number").agg(
         F.count(F.lit(1)).alias("bars"), F.min("open_time").alias("first_open_time"),
         F.max("open_time").alias("last_open_time"))

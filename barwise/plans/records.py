@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from barwise.functions.text import lower_simple
+from barwise.session import run_dir
 from barwise.sources import records as rec
 
 
@@ -29,15 +31,20 @@ def decode_history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                     "taker_buy_quote_volume", "ignore", "date_text")
 
 
-def undecodable_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live records that cannot become updates, with the reason ('not_json' or 'missing_field')."""
-    return rec.rejected_records(rec.read_records(spark, data_dir))
+def undecodable_records(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Put live records that cannot become updates into a quarantine table, with the reason, and return that table.
+
+    The reason is 'not_json' or 'missing_field'.
+    """
+    target = table or run_dir(spark, "quarantine")
+    rec.rejected_records(rec.read_records(spark, data_dir)).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 def route_topic(spark: SparkSession, data_dir: str, prefix: str = "", fixed_topic: str | None = None) -> DataFrame:
     """Destination topic of each decoded update: the fixed topic, else prefix + symbol_interval."""
     updates = rec.decoded_records(rec.read_records(spark, data_dir))
-    derived = F.concat(F.lit(prefix), F.lower("symbol"), F.lit("_"), F.lower("interval"))
+    derived = F.concat(F.lit(prefix), lower_simple("symbol"), F.lit("_"), lower_simple("interval"))
     topic = F.lit(fixed_topic) if fixed_topic is not None else derived
     return updates.select("partition", "offset", topic.alias("topic_out"))
 

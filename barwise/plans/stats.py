@@ -5,26 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from barwise.functions.calendar import quarter_end_flag
-from barwise.operators.series import CHUNK_ROWS
-from barwise.plans.common import CLEAN_BARS_SQL, positioned_bars
+from barwise.operators.series import CHUNK_ROWS, counts_below, join_small
+from barwise.plans.common import ALL_CLEAN_BARS_SQL, CLEAN_BARS_SQL, positioned_bars
 from barwise.plans.features import OHLCV, with_direction
 from barwise.schemas import SERIES
-from barwise.sources.history import load_clean_bars
+from barwise.sources.history import load_all_clean_bars, load_clean_bars
 
 
 def _means(df: DataFrame, by: list[str]) -> DataFrame:
     return df.groupBy(*by).agg(*[F.avg(c).alias(f"mean_{c}") for c in OHLCV])
 
 
-def yearly_means(spark: SparkSession, data_dir: str, interval: str = "1d") -> DataFrame:
+def yearly_means(spark: SparkSession, data_dir: str, interval: str | None = None) -> DataFrame:
     """Mean open, high, low, close and volume per series and calendar year."""
-    bars = load_clean_bars(spark, data_dir, interval=interval)
+    bars = load_all_clean_bars(spark, data_dir, interval=interval)
     return _means(bars.withColumn("year", F.year("open_time")), [*SERIES, "year"])
 
 
-def quarter_end_means(spark: SparkSession, data_dir: str, interval: str = "1d") -> DataFrame:
+def quarter_end_means(spark: SparkSession, data_dir: str, interval: str | None = None) -> DataFrame:
     """Mean open, high, low, close and volume per series, split by quarter-end month."""
-    bars = load_clean_bars(spark, data_dir, interval=interval)
+    bars = load_all_clean_bars(spark, data_dir, interval=interval)
     return _means(bars.withColumn("is_quarter_end", quarter_end_flag(F.col("open_time"))),
                   [*SERIES, "is_quarter_end"])
 
@@ -70,7 +70,7 @@ def distribution(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFram
     width = (F.col("_hi") - F.col("_lo")) / bins
     b = F.when(F.col("_hi") == F.col("_lo"), F.lit(0)).when(F.col("x") == F.col("_hi"), F.lit(bins - 1)) \
         .otherwise(F.floor((F.col("x") - F.col("_lo")) / width).cast("int"))
-    binned = vals.join(ranges, keys).withColumn("bin", b).withColumn("_w", width)
+    binned = join_small(vals, ranges, keys).withColumn("bin", b).withColumn("_w", width)
     return (binned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("count"), F.first("_lo").alias("_lo"),
                                              F.first("_w").alias("_w"))
             .select(*keys, "bin", (F.col("_lo") + F.col("bin") * F.col("_w")).alias("lower"),
@@ -80,32 +80,41 @@ def distribution(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFram
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles (linear interpolation), 1.5 IQR whiskers and outlier counts per series and column.
 
-    Exact quartiles use Spark's ``percentile`` aggregate, which combines value counts
-    map-side, so its memory follows the distinct values of a group, not its rows.
+    Equal values are counted first. Each value's rank then comes from running counts over
+    buckets of values, so no task has to hold all values of a series.
     """
-    vals = _long_values(load_clean_bars(spark, data_dir))
     keys = [*SERIES, "column_name"]
-    q = vals.groupBy(*keys).agg(F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    q = q.select(*keys, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    vals = _long_values(load_clean_bars(spark, data_dir)).groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("rows"))
+    ranked = counts_below(vals, keys, "x", "rows")
+
+    def at(rank):
+        return F.max(F.when((F.col("below") <= rank) & (rank < F.col("below") + F.col("rows")), F.col("x")))
+
+    shares = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    place = {name: (F.col("total") - 1) * share for name, share in shares.items()}
+    q = ranked.groupBy(*keys, "total").agg(*[at(f(place[name])).alias(f"_{name}_{f.__name__}")
+                                             for name in shares for f in (F.floor, F.ceil)])
+    q = q.select(*keys, *[(F.col(f"_{name}_floor") + (F.col(f"_{name}_ceil") - F.col(f"_{name}_floor"))
+                           * (place[name] - F.floor(place[name]))).alias(name) for name in shares])
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo = F.col("q1") - F.lit(1.5) * F.col("iqr")
     hi = F.col("q3") + F.lit(1.5) * F.col("iqr")
-    fenced = vals.join(q, keys)
+    fenced = join_small(vals, q, keys)
     return fenced.groupBy(*keys, "q1", "median", "q3", "iqr").agg(
         F.min(F.when(F.col("x") >= lo, F.col("x"))).alias("lower_whisker"),
         F.max(F.when(F.col("x") <= hi, F.col("x"))).alias("upper_whisker"),
-        F.count_if((F.col("x") < lo) | (F.col("x") > hi)).alias("outliers"))
+        F.sum(F.when((F.col("x") < lo) | (F.col("x") > hi), F.col("rows")).otherwise(0)).alias("outliers"))
 
 
 # DuckDB SQL (DuckDB) over the view ``bar_history``.
 _MEANS = ", ".join(f"avg({c}) AS mean_{c}" for c in OHLCV)
 
-YEARLY_MEANS_SQL = CLEAN_BARS_SQL + f"""SELECT symbol, "interval", year(open_time) AS year, {_MEANS}
-FROM clean WHERE "interval" = '1d' GROUP BY ALL"""
+YEARLY_MEANS_SQL = ALL_CLEAN_BARS_SQL + f"""SELECT symbol, "interval", year(open_time) AS year, {_MEANS}
+FROM clean GROUP BY ALL"""
 
-QUARTER_END_MEANS_SQL = CLEAN_BARS_SQL + f"""SELECT symbol, "interval",
+QUARTER_END_MEANS_SQL = ALL_CLEAN_BARS_SQL + f"""SELECT symbol, "interval",
   CASE WHEN month(open_time) % 3 = 0 THEN 1 ELSE 0 END AS is_quarter_end, {_MEANS}
-FROM clean WHERE "interval" = '1d' GROUP BY ALL"""
+FROM clean GROUP BY ALL"""
 
 CLASS_BALANCE_SQL = CLEAN_BARS_SQL + """, l AS (
   SELECT symbol, "interval", CAST(lead(close) OVER (PARTITION BY symbol, "interval" ORDER BY i) > close AS INTEGER)

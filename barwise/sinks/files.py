@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from uuid import uuid4
+
+from pyarrow.fs import FileSystem, FileType
+from pyspark.sql import DataFrame, Row, functions as F
+
+from barwise.session import ship_with_tasks
 
 
 def write_records(records: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None) -> None:
@@ -18,52 +26,32 @@ def write_records(records: DataFrame, path: str, fmt: str = "parquet", options:
         writer.mode("errorifexists").save(path)
 
 
-def _existing_files(spark: SparkSession, root: str) -> set[str]:
-    """Names of CSV chunk files already under ``root`` (read through Spark's file listing)."""
-    try:
-        listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
-            .option("pathGlobFilter", "*.csv").load(root).select("path")
-        return {r["path"].rsplit("/", 1)[-1] for r in listed.collect()}
-    except Exception:
-        return set()
+def _write_files(root: str, header: str, overwrite: bool, rows: Iterator[Row]) -> None:
+    """Write sorted (symbol, interval, name, line) rows as one CSV file for each name, in any storage."""
+    files, base = FileSystem.from_uri(root)
+    for (symbol, interval, name), lines in groupby(rows, key=lambda r: (r["symbol"], r["interval"], r["name"])):
+        folder = f"{base}/{symbol}/{interval}"
+        if not overwrite and files.get_file_info(f"{folder}/{name}").type != FileType.NotFound:
+            continue
+        files.create_dir(folder, recursive=True)
+        unfinished = f"{folder}/.part-{uuid4().hex}"
+        with files.open_output_stream(unfinished) as out:
+            out.write(f"{header}\n".encode())
+            for r in lines:
+                out.write(f"{r['line']}\n".encode())
+        files.move(unfinished, f"{folder}/{name}")
 
 
-def write_csv_chunks(spark: SparkSession, chunks: DataFrame, root: str, fields: list[str], prefix: str,
-                     overwrite: bool) -> None:
+def write_csv_chunks(chunks: DataFrame, root: str, fields: list[str], prefix: str, overwrite: bool) -> None:
     """Write chunk n of each series to <root>/<symbol>/<interval>/<prefix>_<symbol>_<interval>_<n>.csv.
 
-    Each chunk is one CSV file with a header. Chunks whose file exists are skipped
-    unless ``overwrite``. Rows are spread by chunk, so each task writes whole files.
+    Each chunk is one CSV file with a header. Chunks whose file exists are skipped unless ``overwrite``. Rows are
+    spread by chunk and sorted by Spark, so each task streams whole files, and a file appears once it is complete.
     """
-    existing = set() if overwrite else _existing_files(spark, root)
-    name = F.concat_ws("_", F.lit(prefix), F.col("symbol"), F.col("interval"), F.col("file_number").cast("string"))
-    rows = chunks.withColumn("_name", F.concat(name, F.lit(".csv")))
-    if existing:
-        rows = rows.where(~F.col("_name").isin(list(existing)))
-    header = ",".join(fields)
+    name = F.concat_ws("_", F.lit(prefix), "symbol", "interval", F.concat(F.col("file_number").cast("string"), F.lit(".csv")))
     line = F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in fields])
-    keyed = rows.select("symbol", "interval", "_name", "i", line.alias("_line"))
-    target = root.rstrip("/")
-
-    def write_partition(it):
-        import os
-        import shutil
-        import tempfile
-
-        files: dict[str, list[tuple[int, str]]] = {}
-        meta: dict[str, tuple[str, str]] = {}
-        for r in it:
-            files.setdefault(r["_name"], []).append((r["i"], r["_line"]))
-            meta[r["_name"]] = (r["symbol"], r["interval"])
-        for fname, lines in files.items():
-            symbol, interval = meta[fname]
-            folder = f"{target.removeprefix('file:')}/{symbol}/{interval}"
-            os.makedirs(folder, exist_ok=True)
-            fd, tmp = tempfile.mkstemp(dir=folder, prefix=".part-")
-            with os.fdopen(fd, "w") as out:
-                out.write(header + "\n")
-                for _, text in sorted(lines):
-                    out.write(text + "\n")
-            shutil.move(tmp, f"{folder}/{fname}")
-
-    keyed.repartition("symbol", "interval", "_name").foreachPartition(write_partition)
+    rows = chunks.select("symbol", "interval", name.alias("name"), "i", line.alias("line"))
+    target = "file:///" + root.removeprefix("file:").lstrip("/") if root.startswith("file:") else root.rstrip("/")
+    ship_with_tasks()
+    (rows.repartition("symbol", "interval", "name").sortWithinPartitions("symbol", "interval", "name", "i")
+     .foreachPartition(partial(_write_files, target, ",".join(fields), overwrite)))

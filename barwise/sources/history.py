@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from barwise.schemas import HISTORY_CSV_SCHEMA, HISTORY_FIELDS
 from barwise.sources.tables import read_table
 
 PRICE_COLUMNS = ["open", "high", "low", "close", "volume"]
@@ -14,6 +15,32 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bar_history")
 
 
+def read_all_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw history rows of all intervals: the table of bars within a day, and that of daily and weekly bars."""
+    return read_history(spark, data_dir).unionByName(read_table(spark, data_dir, "coarse_bar_history"))
+
+
+def series_folders(path: Column) -> dict[str, Column]:
+    """Symbol and interval of a history file at <root>/<symbol>/<interval>/<name>, whose path is URL-encoded."""
+    plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return {"symbol": F.regexp_extract(plain, r"/([^/]+)/[^/]+/[^/]+$", 1),
+            "interval": F.regexp_extract(plain, r"/([^/]+)/[^/]+$", 1)}
+
+
+def read_history_csv(spark: SparkSession, root: str, interval: str | None = None) -> DataFrame:
+    """Bars of a folder tree of history CSV files, one row per data line, tagged with series and file number.
+
+    An empty field is NULL. With ``interval``, only files in its folders are read.
+    """
+    files = f"{root.rstrip('/')}/*/{interval or '*'}/*.csv"
+    rows = spark.read.schema(HISTORY_CSV_SCHEMA).option("header", True).csv(files)
+    path = F.col("_metadata.file_path")
+    rows = rows.select("*", *[c.alias(name) for name, c in series_folders(path).items()],
+                       file_number(path).alias("file_number")).where(F.col("timestamp").isNotNull())
+    return rows.select("symbol", "interval", "file_number", F.timestamp_millis("timestamp").alias("open_time"),
+                       *HISTORY_FIELDS[1:6], F.timestamp_millis("close_time").alias("close_time"), *HISTORY_FIELDS[7:])
+
+
 def file_number(path: Column) -> Column:
     """Chunk number of a history file: the integer after the last '_' of its name."""
     return F.regexp_extract(path, r"_(\d+)(\.[^/_]*)?$", 1).try_cast("int")
@@ -69,3 +96,8 @@ def load_clean_bars(spark: SparkSession, data_dir: str, extra=(), interval: str
                     symbol: str | None = None) -> DataFrame:
     """Clean bars straight from the stored history table."""
     return clean_bars(read_history(spark, data_dir), extra, interval, symbol)
+
+
+def load_all_clean_bars(spark: SparkSession, data_dir: str, extra=(), interval: str | None = None) -> DataFrame:
+    """Clean bars of every interval, daily and weekly ones included."""
+    return clean_bars(read_all_history(spark, data_dir), extra, interval)

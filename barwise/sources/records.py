@@ -158,3 +158,15 @@ def history_array_rows(records: DataFrame) -> DataFrame:
     cols["symbol"] = F.get(tag, 0)
     cols["interval"] = F.get(tag, 1)
     return x.withColumns(cols)
+
+
+BAR_COLUMNS = ["symbol", "interval", "open_time", "close_time", "open", "high", "low", "close", "volume", "trades"]
+
+
+def closed_bars(records: DataFrame) -> DataFrame:
+    """Final bars of live records: per bar the closed update with the latest event time, then greatest close."""
+    closed = decoded_records(records).where(F.col("is_closed"))
+    key = ["symbol", "interval", "open_time"]
+    rest = [c for c in BAR_COLUMNS if c not in key]
+    best = closed.groupBy(*key).agg(F.max(F.struct("event_time", "close", *[c for c in rest if c != "close"])).alias("_b"))
+    return best.select(*key, *[F.col(f"_b.{c}").alias(c) for c in rest]).select(*BAR_COLUMNS)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from barwise.plans import book, features, history, indicators, predictions, publish, records, scoring, serving, stats
+from barwise.plans import book, features, history, indicators, market, predictions, publish, records, scoring, serving, stats
 from row_compare import assert_same_rows, duck_rows
 
 BARS = ("bar_history",)
+ALL_BARS = ("bar_history", "coarse_bar_history")
 RECS = ("kline_records",)
 CASES = [
     (history.history_scan, history.HISTORY_SCAN_SQL, BARS),
@@ -41,8 +42,9 @@ CASES = [
     (features.series_coverage, features.SERIES_COVERAGE_SQL, BARS),
     (features.minmax_scale, features.MINMAX_SCALE_SQL, BARS),
     (features.standard_scale, features.STANDARD_SCALE_SQL, BARS),
-    (stats.yearly_means, stats.YEARLY_MEANS_SQL, BARS),
-    (stats.quarter_end_means, stats.QUARTER_END_MEANS_SQL, BARS),
+    (stats.yearly_means, stats.YEARLY_MEANS_SQL, ALL_BARS),
+    (stats.quarter_end_means, stats.QUARTER_END_MEANS_SQL, ALL_BARS),
+    (market.backfill_plan, market.BACKFILL_PLAN_SQL, ALL_BARS),
     (stats.class_balance, stats.CLASS_BALANCE_SQL, BARS),
     (stats.correlation_matrix, stats.CORRELATION_MATRIX_SQL, BARS),
     (stats.distribution, stats.DISTRIBUTION_SQL, BARS),
