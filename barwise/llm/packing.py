@@ -97,13 +97,20 @@ def _pieces(folder: str, capacity: int):
 def _fill(room: int, largest: int, left: np.ndarray, nodes: int) -> list[int]:
     """The lengths that best fill `room`, none above `largest`, from the pieces `left` of each length.
 
-    Depth-first search in falling order of length, so the first filling is the best-fit one and later ones replace
-    it only if they waste less. A filling to which another piece could be added is dominated and never kept. A branch
-    ends when its pieces cannot reach the incumbent, and the search ends at no waste or after `nodes` steps.
+    The best-fit filling, longest pieces first, is the incumbent. A depth-first search in the same order replaces it
+    only by fillings that waste less. A filling to which another piece could be added is dominated and never kept. A
+    branch ends when its pieces cannot reach the incumbent, and the search ends at no waste or after `nodes` steps.
     """
     lengths = np.flatnonzero(left[: largest + 1])[::-1]
     after = np.append(np.cumsum((lengths * left[lengths])[::-1])[::-1], 0)  # tokens in this and all shorter lengths
     best, waste = [], room
+    k = int(np.searchsorted(-lengths, -waste))
+    while k < len(lengths):
+        length = int(lengths[k])
+        copies = min(int(left[length]), waste // length)
+        best += [length] * copies
+        waste -= copies * length
+        k = max(k + 1, int(np.searchsorted(-lengths, -waste)))
     stack = [(room, 0, [])]
     while stack and nodes and waste:
         nodes -= 1

@@ -117,6 +117,11 @@ def test_packing_plan_wastes_little_and_places_everything():
     assert sum(t for t, _ in plan) <= 1.02 * sum(n * k for n, k in counts.items()) / 2048 + 1
 
 
+def test_packing_plan_fills_sequences_with_thousands_of_tiny_pieces():
+    assert sum(t for t, _ in packing.packing_plan({1: 10_000})) == 5
+    assert sum(t for t, _ in packing.packing_plan({1: 10_000, 3: 5, 40: 1})) == 5
+
+
 def test_sentencepieces(docs, texts):
     from sentencepiece import SentencePieceProcessor
     library = SentencePieceProcessor(model_file=f"{TOKENIZERS}/piece_bpe_32k.model")
