@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from barwise.llm.common import durable, skew_safe_join
 
-#: Largest share of a site's pages that may contain a line, and the fewest pages that make it boilerplate.
-MAX_SHARE, MIN_PAGES = 0.05, 10
+#: Largest share of a site's pages that may contain a line, and the fewest pages that make it boilerplate. Lines on two
+#: pages stay on any site, or a page and its edited copy would both lose the text they share.
+MAX_SHARE, MIN_PAGES = 0.05, 3
 
 
 def line_key(line: Column) -> Column:

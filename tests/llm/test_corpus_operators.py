@@ -94,6 +94,13 @@ def test_site_lines(spark):
     assert found[99] == (None, 0) and found[100] == ("menu", 0)
 
 
+def test_site_lines_of_a_small_site(spark):
+    rows = [(k, "s", f"menu\n{_prose(k, 5)}\npair {k // 2}") for k in range(5)]
+    pages = spark.createDataFrame(rows, "id long, site string, text string")
+    found = {r.id: (r.text, r.n_dropped) for r in line_dedup.drop_boilerplate(pages, "text", F.col("site")).collect()}
+    assert found == {k: (f"{_prose(k, 5)}\npair {k // 2}", 1) for k in range(5)}
+
+
 def test_packing(docs, texts):
     from tokenizers import Tokenizer
     library = Tokenizer.from_file(f"{TOKENIZERS}/byte_bpe_50k.json")
