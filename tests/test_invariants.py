@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from datetime import datetime
 
 from pyspark.sql import Row, functions as F
@@ -12,6 +13,7 @@ from barwise.operators.recursive import Recursion, recursive_indicators
 from barwise.operators.series import rolling, with_position
 from barwise.plans import features, indicators, models, publish, records, scoring
 from barwise.sources.history import clean_bars
+from barwise.sources.tables import read_table
 
 
 def test_rsi_stays_in_range(spark, small):
@@ -40,6 +42,30 @@ def test_model_roundtrip_keeps_predictions(spark, small):
     assert out.where(~F.col("before").eqNullSafe(F.col("after"))).count() == 0
 
 
+def test_sequences_are_scored_with_the_stored_network(spark, small):
+    rows = {(r.gate, r.unit): r for r in read_table(spark, small, "sequence_model").collect()}
+    weights = {k: (list(r.input_weights), list(r.state_weights), r.bias) for k, r in rows.items()}
+
+    def one_by_one(windows):
+        dot = lambda a, b: sum(x * y for x, y in zip(a, b))
+        sigmoid = lambda x: 1 / (1 + math.exp(-x))
+        found = []
+        for window in windows.tolist():
+            state, memory = [0.0] * 8, [0.0] * 8
+            for bar in window:
+                gate = {k: dot(a, bar) + dot(b, state) + c for k, (a, b, c) in weights.items() if k[0] != "dense"}
+                memory = [sigmoid(gate["forget", u]) * memory[u] + sigmoid(gate["input", u]) * math.tanh(gate["cell", u]) for u in range(8)]
+                state = [sigmoid(gate["output", u]) * math.tanh(memory[u]) for u in range(8)]
+            found.append(dot(weights["dense", 0][1], state) + weights["dense", 0][2])
+        return found
+
+    scored, expected = ({(r.symbol, r.interval): (r.windows, r.mse) for r in models.score_sequences(spark, small, length=3, **given).collect()}
+                        for given in ({}, {"model": one_by_one}))
+    assert scored and scored.keys() == expected.keys()
+    for series, (windows, mse) in scored.items():
+        assert windows == expected[series][0] and math.isclose(mse, expected[series][1], rel_tol=1e-9)
+
+
 def test_backfill_values_decode_to_the_bar(spark, small):
     recs = publish.history_backfill_publish(spark, small)
     row = recs.orderBy("key").first()
