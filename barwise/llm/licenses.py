@@ -27,7 +27,6 @@ GAPS = np.zeros(256, bool)
 GAPS[:128] = True
 GAPS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B)]] = False
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-WORDS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -81,6 +80,15 @@ def _all_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                    "grams": pa.ListArray.from_arrays(ends.astype(np.int32), grams[inside])})
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row's number of words in place of its text."""
+    for batch in batches:
+        for part in slices(batch["text"], PIECE):
+            own = batch.slice(part.start, part.stop - part.start)
+            _, _, first = word_spans(*text_bytes(own["text"]), GAPS)
+            yield own.drop_columns(["text"]).append_column("n_words", pa.array(np.diff(first), pa.int64()))
+
+
 def _template_grams(spark: SparkSession) -> DataFrame:
     """The word groups of all known texts, with the votes that each text needs and how far its words may be moved."""
     rows = []
@@ -165,7 +173,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         found = skew_safe_join(texts, lists, ["a", "b"], "inner")
     verified = found.select("a", "b", "text", "spans").mapInArrow(
         _verify, "a long, b long, n_base long, first_word long, last_word long, base_labels string, labels string, score double")
-    rows = texts.select("doc_id", "a", "b", F.regexp_count("text", F.lit(WORDS)).cast("long").alias("n_words"))
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    rows = texts.select("doc_id", "a", "b", "text").mapInArrow(_count_words, f"doc_id {kind}, a long, b long, n_words long")
     return skew_safe_join(rows, verified.dropDuplicates(["a", "b"]), ["a", "b"]).drop("a", "b").fillna(0, ["n_base", "score"]).fillna("", ["base_labels", "labels"])
 
 
