@@ -75,7 +75,7 @@ def token_ids(texts: pa.Array, folder: str) -> tuple[np.ndarray, np.ndarray]:
 def _pieces(folder: str, capacity: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"], 16_000_000):
+            for part in slices(batch["text"], 4_000_000):
                 rows = batch.slice(part.start, part.stop - part.start)
                 values, begins = token_ids(rows["text"], folder)
                 which, starts, lengths, sums = [], [], [], []

@@ -44,10 +44,10 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 def powers(base: int, n: int) -> np.ndarray:
     """base**0 ... base**(n-1), modulo 2**64."""
-    return _powers(base, 1 << max(22, n.bit_length()))[:n]
+    return _powers(base, 1 << max(20, n.bit_length()))[:n]
 
 
-def slices(texts: pa.Array, max_bytes: int = 4_000_000) -> Iterator[slice]:
+def slices(texts: pa.Array, max_bytes: int = 500_000) -> Iterator[slice]:
     """Runs of texts of about `max_bytes` together, which bound the memory that the arrays over them take."""
     lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     run = np.cumsum(lengths, dtype=np.int64) // max_bytes
@@ -123,13 +123,17 @@ def distinct_units(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> t
 
 
 def known_units(units: list[bytes], cache: dict[bytes, bytes], encode: Callable[[list[bytes]], Iterable[bytes]],
-                most: int = 500_000) -> list[bytes]:
-    """What `encode` gives for each unit, asking it only for those not in `cache`, which is emptied at `most` entries."""
+                most: int = 300_000, longest: int = 64) -> list[bytes]:
+    """What `encode` gives for each unit, asking it only for those not in `cache`.
+
+    The cache is emptied at `most` entries and takes no unit of more than `longest` bytes, which bounds its memory.
+    """
     if len(cache) > most:
         cache.clear()
     new = [u for u in units if u not in cache]
-    cache.update(zip(new, encode(new), strict=True))
-    return [cache[u] for u in units]
+    found = dict(zip(new, encode(new), strict=True))
+    cache.update((u, codes) for u, codes in found.items() if len(u) <= longest)
+    return [found[u] if u in found else cache[u] for u in units]
 
 
 def spread(lists: list[bytes], codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
