@@ -62,10 +62,14 @@ def _get(v: Column, path: str, kind: str) -> Column:
 
 
 def parsed_values(records: DataFrame) -> DataFrame:
-    """Add ``_text`` (the value as text), ``_v`` (its VARIANT) and ``_is_object``."""
+    """Add ``_text`` (the value as text), ``_v`` (its VARIANT) and ``_is_object``.
+
+    The parsed value passes through an array of one element. Spark never copies an expression across that, so each
+    value is parsed once, whatever fields and filters follow.
+    """
     text = F.col("value").cast("string")
     return (records.withColumn("_text", text)
-            .withColumn("_v", F.try_parse_json(text))
+            .withColumn("_v", F.explode(F.array(F.try_parse_json(text))))
             .withColumn("_is_object", is_object(F.col("_v"))))
 
 
