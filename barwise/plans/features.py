@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from barwise.functions.calendar import calendar_parts, quarter_end_flag
 from barwise.functions.intervals import INTERVAL_MS, bucket_start_ms, interval_ms
 from barwise.operators.asof import asof_join
-from barwise.operators.series import CHUNK_ROWS, rolling
+from barwise.operators.series import BUCKET_ROWS, CHUNK_ROWS, rolling
 from barwise.plans.common import CLEAN_BARS_SQL, positioned_bars
 from barwise.schemas import BAR_KEY, SERIES
 from barwise.sources.history import load_clean_bars
@@ -208,8 +208,11 @@ def combine_intervals(spark: SparkSession, data_dir: str, fine: str = "1m", coar
 
 
 def asof_interval_join(spark: SparkSession, data_dir: str, fine: str = "1m", coarse: str = "1h",
-                       bucket_bars: int = 4096) -> DataFrame:
-    """Each fine bar with the latest coarse bar of its symbol closed by the fine bar's close."""
+                       bucket_bars: int = BUCKET_ROWS) -> DataFrame:
+    """Each fine bar with the latest coarse bar of its symbol closed by the fine bar's close.
+
+    A task takes a time range of ``bucket_bars`` fine intervals, and so at most as many fine bars of a symbol.
+    """
     raw = load_clean_bars(spark, data_dir)
     fine_bars = raw.where(F.col("interval") == fine).select(*BAR_KEY, "timestamp")
     coarse_bars = raw.where(F.col("interval") == coarse).select(
@@ -219,7 +222,7 @@ def asof_interval_join(spark: SparkSession, data_dir: str, fine: str = "1m", coa
     coarse_close = F.col("timestamp") + F.lit(interval_ms(coarse) - 1)
     joined = asof_join(fine_bars, coarse_bars, ["symbol"], fine_close, coarse_close,
                        ["coarse_open_time", *[f"coarse_{c}" for c in COARSE_COLUMNS]],
-                       bucket_ms=interval_ms(coarse) * bucket_bars)
+                       bucket_ms=interval_ms(fine) * bucket_bars)
     return joined.select(*BAR_KEY, "_match.coarse_open_time",
                          *[F.col(f"_match.coarse_{c}").alias(f"coarse_{c}") for c in COARSE_COLUMNS])
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from barwise.functions.intervals import interval_ms
 from barwise.operators.asof import asof_join
-from barwise.operators.series import CHUNK_ROWS, counts_below, rolling, with_position
+from barwise.operators.series import BUCKET_ROWS, CHUNK_ROWS, counts_below, rolling, with_position
 from barwise.schemas import BAR_KEY, SERIES
 from barwise.session import run_dir
 from barwise.sinks.keyed import upsert
@@ -84,7 +84,7 @@ def predictions_since(spark: SparkSession, data_dir: str, t: datetime = DEFAULT_
 
 
 def multi_interval_ensemble(spark: SparkSession, data_dir: str, fine: str = "1m", coarse: str = "15m",
-                            bucket_bars: int = 4096) -> DataFrame:
+                            bucket_bars: int = BUCKET_ROWS) -> DataFrame:
     """Each fine prediction paired with the latest coarse one closed by its close, and their mean."""
     p = load_current_predictions(spark, data_dir)
     f = p.where(F.col("interval") == fine).select(*BAR_KEY, "_close_ms", F.col("predicted_close").alias("predicted_fine"))
@@ -92,7 +92,7 @@ def multi_interval_ensemble(spark: SparkSession, data_dir: str, fine: str = "1m"
         "symbol", F.col("open_time").alias("coarse_open_time"), "_close_ms",
         F.col("predicted_close").alias("predicted_coarse"))
     j = asof_join(f, c, ["symbol"], F.col("_close_ms"), F.col("_close_ms"),
-                  ["coarse_open_time", "predicted_coarse"], bucket_ms=interval_ms(coarse) * bucket_bars)
+                  ["coarse_open_time", "predicted_coarse"], bucket_ms=interval_ms(fine) * bucket_bars)
     j = j.where(F.col("_match").isNotNull())
     return j.select(*BAR_KEY, "_match.coarse_open_time", "predicted_fine", "_match.predicted_coarse",
                     ((F.col("predicted_fine") + F.col("_match.predicted_coarse")) / 2).alias("predicted_ensemble"))

@@ -53,8 +53,9 @@ def route_partition(spark: SparkSession, data_dir: str, n: int = 3, sep: str = "
     """Partition of each keyed record: its key's leading timestamp / unit, modulo ``n``."""
     records = rec.read_records(spark, data_dir).where(F.col("key").isNotNull())
     t = F.split_part(F.col("key").cast("string"), F.lit(sep), F.lit(1)).try_cast("bigint")
-    part = F.pmod(F.floor(t / F.lit(unit_ms)), F.lit(n)).cast("int")
-    return records.select("topic", "partition", "offset", part.alias("partition_out"))
+    keyed = records.select("topic", "partition", "offset", (t - F.pmod(t, F.lit(unit_ms))).alias("start"))
+    # Whole-number division: as doubles, times beyond 2^53 would be rounded.
+    return keyed.selectExpr("topic", "partition", "offset", f"CAST(pmod(start DIV {unit_ms}, {n}) AS INT) AS partition_out")
 
 
 # DuckDB SQL (DuckDB) over the view ``kline_records``.
@@ -119,6 +120,5 @@ SELECT topic, "partition", "offset", split_part(tag, '_', 1) AS symbol, nullif(s
     ", json_extract_string(j, '$[12]') AS date_text FROM a"
 
 ROUTE_PARTITION_SQL = """SELECT topic, "partition", "offset",
-  CAST(CAST(floor(TRY_CAST(split_part(decode("key"), '|', 1) AS BIGINT) / 1) AS BIGINT) % 3 AS INTEGER)
-    AS partition_out
+  CAST((TRY_CAST(split_part(decode("key"), '|', 1) AS BIGINT) % 3 + 3) % 3 AS INTEGER) AS partition_out
 FROM kline_records WHERE "key" IS NOT NULL"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import pi
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from barwise.functions.calendar import quarter_end_flag
@@ -77,6 +79,26 @@ def distribution(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFram
                     (F.col("_lo") + F.col("bin") * F.col("_w") + F.col("_w")).alias("upper"), "count"))
 
 
+def distribution_density(spark: SparkSession, data_dir: str, bins: int = 20, cells: int = 16) -> DataFrame:
+    """Gaussian kernel density of each price column per series, at the centres of the histogram's bins.
+
+    The bandwidth is the sample deviation times n^(-1/5). Values are first counted in cells of a ``cells``-th of it, each
+    of which then stands at its mean. That moves a density by less than 0.02 % of a kernel's peak, and each bin reads a
+    small table of cells in place of all values. Columns with a single value have no density.
+    """
+    keys = [*SERIES, "column_name"]
+    vals = _long_values(load_clean_bars(spark, data_dir))
+    shape = vals.groupBy(*keys).agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count("x").alias("n"), F.stddev_samp("x").alias("s"))
+    shape = shape.where("hi > lo").withColumn("h", F.col("s") * F.pow("n", F.lit(-0.2)))
+    cell = F.floor((F.col("x") - F.col("lo")) / F.col("h") * cells)
+    held = join_small(vals, shape, keys).groupBy(*keys, "lo", "hi", "n", "h", cell.alias("cell")).agg(
+        F.count("x").alias("count"), F.avg("x").alias("mean"))
+    centre = F.col("lo") + (F.col("bin") + 0.5) * (F.col("hi") - F.col("lo")) / bins
+    at = held.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))).withColumn("x", centre)
+    kernel = F.exp(-F.pow((F.col("x") - F.col("mean")) / F.col("h"), 2) / 2) / (F.col("h") * (2 * pi) ** 0.5)
+    return at.groupBy(*keys, "bin", "x").agg((F.sum(F.col("count") * kernel) / F.max("n")).alias("density"))
+
+
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles (linear interpolation), 1.5 IQR whiskers and outlier counts per series and column.
 
@@ -142,6 +164,13 @@ SELECT symbol, "interval", column_name, bin, any_value(lo) + bin * any_value(w)
   any_value(lo) + bin * any_value(w) + any_value(w) AS upper, count(*) AS count
 FROM b GROUP BY symbol, "interval", column_name, bin"""
 
+DISTRIBUTION_DENSITY_SQL = CLEAN_BARS_SQL + _LONG_SQL + """, r AS (
+  SELECT symbol, "interval", column_name, min(x) AS lo, max(x) AS hi, count(*) AS n,
+    stddev_samp(x) * pow(count(*), -0.2) AS h FROM v GROUP BY ALL HAVING max(x) > min(x)),
+b AS (SELECT r.*, CAST(bin AS INTEGER) AS bin, lo + (bin + 0.5) * (hi - lo) / 20 AS x FROM r, range(20) t(bin))
+SELECT symbol, "interval", column_name, bin, b.x, sum(exp(-pow((b.x - v.x) / h, 2) / 2)) / (any_value(n * h) * sqrt(2 * pi())) AS density
+FROM b JOIN v USING (symbol, "interval", column_name) GROUP BY symbol, "interval", column_name, bin, b.x"""
+
 BOX_STATS_SQL = CLEAN_BARS_SQL + _LONG_SQL + """, q AS (
   SELECT symbol, "interval", column_name, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
     quantile_cont(x, 0.75) AS q3 FROM v GROUP BY ALL)

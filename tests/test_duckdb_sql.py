@@ -40,6 +40,10 @@ CASES = [
     (features.date_string_parts, features.DATE_STRING_PARTS_SQL, BARS),
     (features.series_slice, features.SERIES_SLICE_SQL, BARS),
     (features.series_coverage, features.SERIES_COVERAGE_SQL, BARS),
+    (features.resample_bars, features.RESAMPLE_BARS_SQL, BARS),
+    (features.prepare_history, features.PREPARE_HISTORY_SQL, BARS),
+    (features.combine_intervals, features.COMBINE_INTERVALS_SQL, BARS),
+    (features.asof_interval_join, features.ASOF_INTERVAL_JOIN_SQL, BARS),
     (features.minmax_scale, features.MINMAX_SCALE_SQL, BARS),
     (features.standard_scale, features.STANDARD_SCALE_SQL, BARS),
     (stats.yearly_means, stats.YEARLY_MEANS_SQL, ALL_BARS),
