@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -21,15 +21,14 @@ def ensure_tables(spark: SparkSession, database: str, location: str, drop: bool
                   truncate: bool = False) -> None:
     """Create the database and the update and prediction tables if missing.
 
-    Tables are dropped (``drop``) or emptied (``truncate``) only when asked.
+    Tables are dropped (``drop``) or emptied (``truncate``) only when asked. The database manages their files.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     for name, ddl in (("kline_updates", UPDATES_DDL), ("predictions", PREDICTIONS_DDL)):
         full = f"{database}.{name}"
         if drop:
             spark.sql(f"DROP TABLE IF EXISTS {full}")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {full} {ddl} USING parquet PARTITIONED BY (symbol, `interval`) "
-                  f"LOCATION '{location}/{name}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {full} {ddl} USING parquet PARTITIONED BY (symbol, `interval`)")
         if truncate:
             spark.sql(f"TRUNCATE TABLE {full}")
 
@@ -53,10 +52,15 @@ def table_lifecycle(spark: SparkSession, data_dir: str, database: str = "app_dat
 
 def retention_rollover(spark: SparkSession, predictions: str, records: str, archive: str,
                        cutoff: datetime) -> DataFrame:
-    """Move predictions of bars opened before ``cutoff`` and records received before it to the archive."""
+    """Move predictions of bars opened before ``cutoff`` and records received before it to the archive.
+
+    Both tables are partitioned by ``month``, that of the bar or of the broker's time. Months after the cutoff's own are
+    left alone.
+    """
     tag = cutoff_tag(cutoff)
     ms = int(cutoff.timestamp() * 1000)
-    p = rollover(spark, predictions, f"{archive}/prediction_log", F.col("opentimestamp") < F.lit(ms), tag)
-    r = rollover(spark, records, f"{archive}/kline_records", F.col("timestamp") < F.lit(cutoff), tag)
+    month = ("month", cutoff.astimezone(timezone.utc).strftime("%Y-%m"))
+    p = rollover(spark, predictions, f"{archive}/prediction_log", F.col("opentimestamp") < F.lit(ms), tag, month)
+    r = rollover(spark, records, f"{archive}/kline_records", F.col("timestamp") < F.lit(cutoff), tag, month)
     return spark.createDataFrame([("prediction_log", *p), ("kline_records", *r)],
                                  "table_name string, archived_rows bigint, kept_rows bigint")

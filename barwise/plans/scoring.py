@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from barwise.functions.calendar import calendar_parts, quarter_end_flag
+from barwise.functions.intervals import INTERVAL_MS, interval_ms_col
 from barwise.models.linear import LinearModel, load_linear_model, load_model, save_model
 from barwise.operators.series import CHUNK_ROWS
 from barwise.plans.common import CLEAN_BARS_SQL, positioned_bars
@@ -77,6 +78,21 @@ def reconcile_history(spark: SparkSession, data_dir: str, model_id: str = "ohlc_
     return prediction_vs_actual(updates, model)
 
 
+def prediction_error_by_progress(spark: SparkSession, data_dir: str, model_id: str = "ohlc_linear", version: int = 1) -> DataFrame:
+    """Error of live predictions, and of simply taking the current price, by the tenth of the bar in which they were made."""
+    model = load_linear_model(spark, data_dir, model_id, version)
+    updates = distinct_updates(decoded_records(read_records(spark, data_dir)))
+    actual = updates.where("is_closed").groupBy(*BAR_KEY).agg(F.avg("close").alias("_actual"))
+    passed = (F.unix_millis("event_time") - F.unix_millis("open_time")) * 10
+    tenth = F.floor(passed / interval_ms_col(F.col("interval")))
+    made = updates.where("NOT is_closed").withColumns({
+        "progress": F.greatest(F.lit(0), F.least(F.lit(9), tenth)).cast("int"), "_prediction": model.prediction()})
+    made = made.dropna(subset=["event_time", "open", "high", "low"])
+    error = lambda c: F.avg(F.pow(F.col(c) - F.col("_actual"), 2))
+    return made.join(actual, BAR_KEY).groupBy("symbol", "interval", "progress").agg(
+        F.count("*").alias("updates"), error("_prediction").alias("model_mse"), error("close").alias("price_mse"))
+
+
 # DuckDB SQL (DuckDB) over ``bar_history``; the model is the stored ohlc_linear v1.
 SCORE_BARS_SQL = CLEAN_BARS_SQL + """, m AS (
   SELECT any_value(intercept) AS b, any_value(weight) FILTER (feature = 'open') AS wo,
@@ -99,3 +115,17 @@ SELECT symbol, "interval", open_time, max(close_time) AS close_time,
   avg(((b + wo * open) + wl * low) + wh * high) FILTER (is_closed = false) AS predicted_close
 FROM du, m GROUP BY symbol, "interval", open_time
 HAVING count(*) FILTER (is_closed = true) > 0 AND count(*) FILTER (is_closed = false) > 0"""
+
+_LENGTH_SQL = "CASE \"interval\" " + " ".join(f"WHEN '{k}' THEN {v}" for k, v in INTERVAL_MS.items()) + " END"
+
+PREDICTION_ERROR_BY_PROGRESS_SQL = DISTINCT_UPDATES_SQL + f""", m AS (
+  SELECT any_value(intercept) AS b, any_value(weight) FILTER (feature = 'open') AS wo,
+    any_value(weight) FILTER (feature = 'low') AS wl, any_value(weight) FILTER (feature = 'high') AS wh
+  FROM model_coefs WHERE model_id = 'ohlc_linear' AND version = 1),
+a AS (SELECT symbol, "interval", open_time, avg(close) AS actual FROM du WHERE is_closed GROUP BY ALL),
+p AS (SELECT du.*, actual, b + wo * open + wl * low + wh * high AS prediction,
+    CAST(greatest(0, least(9, floor(10.0 * (epoch_ms(event_time) - epoch_ms(open_time)) / ({_LENGTH_SQL})))) AS INTEGER) AS progress
+  FROM du JOIN a USING (symbol, "interval", open_time), m
+  WHERE NOT is_closed AND event_time IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL)
+SELECT symbol, "interval", progress, count(*) AS updates, avg(pow(prediction - actual, 2)) AS model_mse,
+  avg(pow(close - actual, 2)) AS price_mse FROM p GROUP BY ALL"""

@@ -12,6 +12,7 @@ from barwise.session import run_dir
 from barwise.sinks.keyed import upsert
 from barwise.sinks.retention import rollover
 from barwise.sources.records import decode_updates
+from barwise.sources.tables import read_written
 from barwise.streaming import jobs
 
 RECORD = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
@@ -40,6 +41,20 @@ def test_second_rollover_keeps_the_archive(spark):
     assert sorted(r.id for r in spark.read.parquet(archive).select("id").collect()) == [0, 0, 1, 1, 2, 3]
 
 
+def test_rollover_leaves_later_partitions_alone(spark):
+    base = run_dir(spark, "test_months")
+    live, archive = f"{base}/live", f"{base}/archive"
+    rows = spark.range(40).withColumn("month", F.concat(F.lit("2024-0"), (F.col("id") / 10 + 1).cast("int").cast("string")))
+    rows.repartition("month").write.partitionBy("month").parquet(live)
+    files = lambda: {f for f in read_written(spark, live).inputFiles() if "month=2024-03" in f or "month=2024-04" in f}
+    before = files()
+    for expected in ((13, 27), (0, 27)):
+        assert rollover(spark, live, archive, F.col("id") < 13, "t", ("month", "2024-02")) == expected
+    assert before and files() == before
+    assert sorted(r.id for r in read_written(spark, live).collect()) == list(range(13, 40))
+    assert sorted(r.id for r in read_written(spark, archive).collect()) == list(range(13))
+
+
 def test_upsert_raises_on_an_unreadable_table_and_ignores_no_rows(spark):
     base = run_dir(spark, "test_upsert")
     rows = spark.createDataFrame([("a", 1, 1)], "k string, v int, p int")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from barwise.plans import book, features, history, indicators, market, predictions, publish, records, scoring, serving, stats
+from barwise.plans import book, features, history, indicators, market, predictions, publish, records, scoring, serving, stats, validation
 from row_compare import assert_same_rows, duck_rows
 
 BARS = ("bar_history",)
@@ -67,6 +67,9 @@ CASES = [
     (book.decode_order_book, book.DECODE_ORDER_BOOK_SQL, ("book_snapshots",)),
     (book.top_bid_levels, book.TOP_BID_LEVELS_SQL, ("book_snapshots",)),
     (book.aggregate_book_levels, book.AGGREGATE_BOOK_LEVELS_SQL, ("book_snapshots",)),
+    (book.book_feature_table, book.BOOK_FEATURE_TABLE_SQL, ("book_snapshots",)),
+    (validation.history_quarantine, validation.HISTORY_QUARANTINE_SQL, ALL_BARS),
+    (scoring.prediction_error_by_progress, scoring.PREDICTION_ERROR_BY_PROGRESS_SQL, ("kline_records", "model_coefs")),
     (predictions.regression_metrics, predictions.REGRESSION_METRICS_SQL, ("prediction_log",)),
     (predictions.residual_series, predictions.RESIDUAL_SERIES_SQL, ("prediction_log",)),
     (predictions.roc_auc, predictions.ROC_AUC_SQL, ("prediction_log",)),
@@ -91,6 +94,8 @@ def test_odd_tables_match_duckdb_sql(spark, data_root):
                                (records.decode_records, records.DECODE_RECORDS_SQL, RECS),
                                (records.undecodable_records, records.UNDECODABLE_RECORDS_SQL, RECS),
                                (book.decode_order_book, book.DECODE_ORDER_BOOK_SQL, ("book_snapshots",)),
+                               (book.book_feature_table, book.BOOK_FEATURE_TABLE_SQL, ("book_snapshots",)),
+                               (validation.history_quarantine, validation.HISTORY_QUARANTINE_SQL, ALL_BARS),
                                (predictions.prediction_upsert, predictions.PREDICTION_UPSERT_SQL, ("prediction_log",))]:
         cols, rows = duck_rows(odd, sql, tables)
         assert_same_rows(query(spark, odd), cols, rows)

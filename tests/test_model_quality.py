@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwise.models import sequences
-from barwise.plans import models
+from barwise.plans import models, promotion
+from barwise.session import run_dir
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +48,16 @@ def test_ensemble_is_no_worse_than_its_parts(spark, small):
     assert mse["ensemble"] <= (mse["forest"] + mse["boosting"]) / 2 + 1e-12
 
 
+def test_only_a_better_model_is_promoted(spark, small):
+    store = f"{run_dir(spark, 'test_promotion')}/versions"
+    first = {r["role"]: r for r in promotion.retrain_and_promote(spark, small, models=store).collect()}
+    again = {r["role"]: r for r in promotion.retrain_and_promote(spark, small, models=store).collect()}
+    new = first["challenger"]
+    assert new["active"] == (new["mse"] < first["champion"]["mse"] * (1 - promotion.MARGIN)) != first["champion"]["active"]
+    assert not again["challenger"]["active"]
+    assert again["champion"]["version"] == (new if new["active"] else first["champion"])["version"]
+
+
 def test_sequence_gradient_is_that_of_the_error():
     pick = np.random.default_rng(0)
     weights, steps, target = pick.normal(0, 0.5, sequences.parameter_count(3)), pick.normal(0, 1, (5, 7, 3)), pick.normal(0, 1, 5)
