@@ -57,31 +57,30 @@ def join_small(df: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
     return df.select("*", digest).join(stats.select("*", digest), [*keys, "_digest"]).drop("_digest")
 
 
-def with_even_bucket(df: DataFrame, keys: list[str], value: str, bits: int = 8) -> DataFrame:
-    """Add ``_bucket``, which splits each key's values into 2**``bits`` ranges of about as many rows.
+def with_even_bucket(df: DataFrame, keys: list[str], value: str, buckets: int = 256) -> DataFrame:
+    """Add ``_bucket``, which splits each key's values into ``buckets`` ranges of about as many rows.
 
     The edges are quantiles of one mergeable sketch for each key, whatever the spread of its values. A bucket's share is
     off by at most some 0.3 % of the key's rows.
     """
-    count = 1 << bits
     sketch = F.kll_sketch_agg_double(F.col(value).cast("double"), F.lit(1024))
-    ranks = F.array(*[F.lit(k / count) for k in range(1, count)])
+    ranks = F.array(*[F.lit(k / buckets) for k in range(1, buckets)])
     edges = df.groupBy(*keys).agg(sketch.alias("_sketch")).select(
         *keys, F.kll_sketch_get_quantile_double("_sketch", ranks).alias("_edges"))
     x = join_small(df, edges, keys).withColumn("_bucket", F.lit(0))
-    for k in reversed(range(bits)):  # binary search for the number of edges below the value
+    for k in reversed(range((buckets - 1).bit_length())):  # binary search for the number of edges below the value
         above = F.col(value) > F.get("_edges", F.col("_bucket") + ((1 << k) - 1))
         x = x.withColumn("_bucket", F.col("_bucket") + F.when(above, 1 << k).otherwise(0))
     return x.drop("_edges")
 
 
-def counts_below(df: DataFrame, keys: list[str], value: str, count: str, bits: int = 8) -> DataFrame:
+def counts_below(df: DataFrame, keys: list[str], value: str, count: str, buckets: int = 256) -> DataFrame:
     """Add ``below``, the sum of ``count`` over smaller values of the same key, and ``total``, the key's whole sum.
 
     ``value`` must be unique within a key. Values fall into buckets of about equal size; a bucket's start is the
     running sum over the small table of buckets.
     """
-    x = with_even_bucket(df, keys, value, bits)
+    x = with_even_bucket(df, keys, value, buckets)
     sums = x.groupBy(*keys, "_bucket").agg(F.sum(count).alias("_sum"))
     whole = Window.partitionBy(*keys)
     earlier = whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

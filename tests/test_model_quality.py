@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barwise.models import sequences
+from barwise.models import moments, sequences
 from barwise.plans import models, promotion
 from barwise.session import run_dir
 
@@ -48,6 +48,15 @@ def test_ensemble_is_no_worse_than_its_parts(spark, small):
     assert mse["ensemble"] <= (mse["forest"] + mse["boosting"]) / 2 + 1e-12
 
 
+def test_stored_moments_merge_to_those_of_all_rows(spark):
+    rows = np.random.default_rng(1).normal(1e4, 1, (500, 3))
+    table = spark.createDataFrame([(f"g{k % 7}", *map(float, r)) for k, r in enumerate(rows)], "g string, a double, b double, c double")
+    found = moments.merge_stored_moments(moments.stored_moments(table, ["g"], ["a", "b", "c"]), ["a", "b", "c"])
+    assert found["n"] == 500 and np.allclose(found["means"], rows.mean(0), rtol=1e-12)
+    assert np.allclose(found["comoments"], np.cov(rows.T, bias=True) * 500, rtol=1e-9)
+    assert moments.merge_stored_moments(moments.stored_moments(table.limit(0), ["g"], ["a"]), ["a"])["n"] == 0
+
+
 def test_only_a_better_model_is_promoted(spark, small):
     store = f"{run_dir(spark, 'test_promotion')}/versions"
     first = {r["role"]: r for r in promotion.retrain_and_promote(spark, small, models=store).collect()}
