@@ -12,20 +12,26 @@ from barwise.llm.common import durable, skew_safe_join
 MAX_SHARE, MIN_PAGES = 0.05, 3
 
 
+def bare(line: Column) -> Column:
+    """A line without the ASCII white space around it."""
+    return F.btrim(line, F.lit(" \t\r\x0b\x0c"))
+
+
 def line_key(line: Column) -> Column:
-    """A 128-bit digest that stands for a line, blanks around it aside; 0s for a blank line."""
-    line = F.trim(line)
+    """A 128-bit digest that stands for a line, white space around it aside."""
+    line = bare(line)
     return F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.lit(1), line).alias("b"))
 
 
-def boilerplate_lines(pages: DataFrame, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
+def boilerplate_lines(pages: DataFrame, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES, copies_once: bool = False) -> DataFrame:
     """Each site's boilerplate, as (site, keys): digests of the lines on more than `max_share` of its pages.
 
-    Takes `site` and `lines`, an array of strings. Pages of a site that are equal count as one page, so that a page
-    does not turn into boilerplate by being copied. Lines on fewer than `min_pages` pages never count. A site's list
-    is bounded by its mean number of lines a page divided by `max_share`.
+    Takes `site` and `lines`, an array of strings. Lines on fewer than `min_pages` pages never count. With `copies_once`,
+    equal pages of a site count as one, so that a page does not turn into boilerplate by being copied. A site's list is
+    bounded by its mean number of lines a page divided by `max_share`.
     """
-    once = pages.select("site", F.array_distinct(F.transform("lines", line_key)).alias("keys")).distinct()
+    once = pages.select("site", F.array_distinct(F.transform("lines", line_key)).alias("keys"))
+    once = once.distinct() if copies_once else once
     # The page total is counted as one more line, the null one, so that pages are read and shuffled once.
     seen = once.select("site", F.explode(F.concat(F.array(F.lit(None)), "keys")).alias("key"))
     counts = durable(seen.groupBy("site", "key").agg(F.count("*").alias("n")).filter(F.col("key").isNull() | (F.col("n") >= min_pages)))
@@ -35,18 +41,18 @@ def boilerplate_lines(pages: DataFrame, max_share: float = MAX_SHARE, min_pages:
 
 
 def drop_boilerplate(pages: DataFrame, text: str, site: Column, max_share: float = MAX_SHARE,
-                     min_pages: int = MIN_PAGES) -> DataFrame:
+                     min_pages: int = MIN_PAGES, copies_once: bool = False) -> DataFrame:
     """`pages` with boilerplate lines removed from the column `text`; other columns stay as they are.
 
-    Adds `n_lines` and `n_dropped`. Lines end at line feeds and are compared without blanks around them; blank lines
+    Adds `n_lines` and `n_dropped`. Lines end at line feeds and are compared without white space around them; blank lines
     stay. A null text stays null with no lines, a null site is a site of its own, and repeated rows all stay.
     """
     rows = pages.select(F.struct("*").alias("row"), F.coalesce(site.cast("string"), F.lit("")).alias("site"),
                         F.split(F.col(text), "\n").alias("lines"))
-    found = boilerplate_lines(rows, max_share, min_pages)
+    found = boilerplate_lines(rows, max_share, min_pages, copies_once)
     joined = skew_safe_join(rows, found, ["site"])
     keep = F.when(F.col("keys").isNull(), F.col("lines")).otherwise(
-        F.filter("lines", lambda x: (F.trim(x) == "") | ~F.array_contains(F.col("keys"), line_key(x))))
+        F.filter("lines", lambda x: (bare(x) == "") | ~F.array_contains(F.col("keys"), line_key(x))))
     out = joined.select("row", "lines", keep.alias("kept"))
     names = [c for c in pages.columns if c not in ("n_lines", "n_dropped")]
     return out.select(*[F.array_join("kept", "\n").alias(c) if c == text else F.col("row")[c].alias(c) for c in names],

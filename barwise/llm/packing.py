@@ -6,8 +6,10 @@ import os
 import zlib
 from array import array
 from base64 import b64decode
+from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +23,15 @@ from barwise.llm.common import documents, durable
 from barwise.llm.words import distinct_units, known_units, slices, spread, text_bytes
 
 CAPACITY = 2048
-#: Fillings that the search looks at for one largest piece before it takes the best one found.
-SEARCH_NODES = 2000
-#: Parts into which the pieces of one length are dealt to be numbered.
-DEALS = 64
+#: The search for fewer sequences than best fit ends after this much work, where a step counts as STEP_WORK and one for
+#: each length left, and looks at this many partial fillings around one largest piece. Small sets are searched in full.
+SEARCH_WORK, STEP_WORK, FILLING_STEPS = 1_000_000, 50, 2000
+#: Pieces of one length that a task numbers, on average at most.
+PART_ROWS = 250_000
+
+#: A sequence's pieces as (length, number of pieces), and equal sequences as (how many, their pieces).
+Filling = tuple[tuple[int, int], ...]
+Plan = list[tuple[int, Filling]]
 
 _CACHE: dict[bytes, bytes] = {}
 #: First bytes of the characters that may follow a blank and belong to the same run of white space.
@@ -72,15 +79,16 @@ def token_ids(texts: pa.Array, folder: str) -> tuple[np.ndarray, np.ndarray]:
     return values, begins[first]
 
 
-def _pieces(folder: str, capacity: int):
+def _pieces(folder: str, capacity: int, with_ids: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"], 4_000_000):
                 rows = batch.slice(part.start, part.stop - part.start)
                 values, begins = token_ids(rows["text"], folder)
-                which, starts, lengths, sums = [], [], [], []
+                which, starts, lengths, sums, texts = [], [], [], [], []
                 for k, (a, b) in enumerate(zip(begins[:-1], begins[1:], strict=True)):
                     ids = np.append(values[a:b], np.uint32(0)).astype("<u4")
+                    texts.append(ids)
                     edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                     for start, stop in zip(edges[:-1], edges[1:], strict=True):
                         which.append(k)
@@ -88,74 +96,174 @@ def _pieces(folder: str, capacity: int):
                         lengths.append(stop - start)
                         sums.append(zlib.crc32(ids[start:stop].tobytes()))
                 piece = np.arange(len(which)) - np.searchsorted(which, which)
-                yield pa.record_batch({"doc_id": rows["doc_id"].take(pa.array(which, pa.int64())), "piece": piece.astype(np.int32),
-                                       "start": pa.array(starts, pa.int64()), "length": pa.array(lengths, pa.int64()),
-                                       "ids_crc32": pa.array(sums, pa.int64())})
+                found = {"doc_id": rows["doc_id"].take(pa.array(which, pa.int64())), "piece": piece.astype(np.int32),
+                         "start": pa.array(starts, pa.int64()), "length": pa.array(lengths, pa.int64()), "ids_crc32": pa.array(sums, pa.int64())}
+                if with_ids:
+                    found["ids"] = pa.ListArray.from_arrays(np.cumsum([0, *lengths], dtype=np.int32), np.concatenate(texts).astype(np.int32))
+                yield pa.record_batch(found)
     return cut
 
 
-def _fill(room: int, largest: int, left: np.ndarray, nodes: int) -> list[int]:
-    """The lengths that best fill `room`, none above `largest`, from the pieces `left` of each length.
+def best_fit(left: np.ndarray, capacity: int) -> Plan:
+    """Put left[length] pieces of each length, longest first, into the fullest sequence that has room for them.
+
+    Sequences that are equal are handled together, so the work depends on the number of different lengths only.
+    """
+    rooms, groups, plan = [], {}, []
+
+    def keep(room: int, times: int, filling: Filling) -> None:
+        if not times:
+            return
+        if room not in groups:
+            insort(rooms, room)
+            groups[room] = []
+        groups[room].append((times, filling))
+
+    for length in np.flatnonzero(left)[::-1].tolist():
+        n = int(left[length])
+        while n:
+            k = bisect_left(rooms, length)
+            if k < len(rooms):
+                room = rooms[k]
+                times, filling = groups[room].pop()
+                if not groups[room]:
+                    del groups[room], rooms[k]
+            else:
+                room, times, filling = capacity, n, ()
+            copies = min(room // length, n)
+            full = min(times, n // copies)
+            keep(room - copies * length, full, (*filling, (length, copies)))
+            if filling:
+                keep(room, times - full, filling)
+            n -= full * copies
+    for group in groups.values():
+        plan += group
+    return plan
+
+
+def fewest_possible(left: np.ndarray, capacity: int) -> int:
+    """A number of sequences that no plan can stay below.
 
-    The best-fit filling, longest pieces first, is the incumbent. A depth-first search in the same order replaces it
-    only by fillings that waste less. A filling to which another piece could be added is dominated and never kept. A
-    branch ends when its pieces cannot reach the incumbent, and the search ends at no waste or after `nodes` steps.
+    Pieces over half the capacity need a sequence each. For each k, those of k tokens to half the capacity must go into
+    the room that these leave, except where less than k is left, or into more sequences.
     """
-    lengths = np.flatnonzero(left[: largest + 1])[::-1]
-    after = np.append(np.cumsum((lengths * left[lengths])[::-1])[::-1], 0)  # tokens in this and all shorter lengths
-    best, waste = [], room
-    k = int(np.searchsorted(-lengths, -waste))
-    while k < len(lengths):
-        length = int(lengths[k])
-        copies = min(int(left[length]), waste // length)
-        best += [length] * copies
-        waste -= copies * length
-        k = max(k + 1, int(np.searchsorted(-lengths, -waste)))
-    stack = [(room, 0, [])]
-    while stack and nodes and waste:
-        nodes -= 1
-        space, k, chosen = stack.pop()
-        k = max(k, int(np.searchsorted(-lengths, -space)))
-        if k == len(lengths):
-            if space < waste:
-                best, waste = chosen, space
-        elif space - after[k] < waste:
-            length = int(lengths[k])
-            stack.append((space, k + 1, chosen))
-            if left[length] > chosen.count(length):
-                stack.append((space - length, k, [*chosen, length]))
-    return best
-
-
-def packing_plan(counts: dict[int, int], capacity: int = CAPACITY, nodes: int = SEARCH_NODES) -> list[tuple[int, list[int]]]:
+    half, k = capacity // 2, np.arange(capacity // 2 + 1)
+    number, tokens = np.cumsum(left), np.cumsum(left * np.arange(capacity + 1))
+    shared = number[capacity - k] - number[half]
+    over = tokens[capacity - k] - tokens[k] + k * left[k] - shared * capacity
+    return int(number[capacity] - number[half] + max(0, (-(-over // capacity)).max()))
+
+
+def fillings(left: np.ndarray, room: int, most_waste: int) -> list[tuple[int, Filling]]:
+    """Undominated ways to fill `room` from the pieces `left`, as (tokens wasted, pieces), least waste first.
+
+    A filling is dominated if a piece that is left could be added, or could replace a shorter one. A branch ends when
+    its pieces cannot bring the waste down to `most_waste`, and the search ends after FILLING_STEPS branches.
+    """
+    sizes = np.flatnonzero(left[: room + 1])[::-1]
+    after = np.append(np.cumsum((sizes * left[sizes])[::-1])[::-1], 0).tolist()  # tokens in this and all shorter lengths
+    fits = np.searchsorted(-sizes, -np.arange(room + 1)).tolist()
+    ascending = sizes[::-1]
+    longer = np.append(ascending, 2 * room + 1)[np.searchsorted(ascending, np.arange(room + 1), "right")].tolist()
+    sizes, free = sizes.tolist(), left[sizes].tolist()
+    number = dict(zip(sizes, free, strict=True))
+    found, stack, steps = [], [(room, 0, (), None)], FILLING_STEPS
+
+    def dominated(waste: int, chosen: Filling) -> bool:
+        uses = dict(chosen)
+        for length in (0, *uses):
+            size = longer[length]
+            while size <= min(length + waste, room):
+                if number[size] > uses.get(size, 0):
+                    return True
+                size = longer[size]
+        return False
+
+    while stack and steps:
+        steps -= 1
+        space, k, chosen, copies = stack.pop()
+        if copies is None:
+            k = max(k, fits[space])
+            if k == len(sizes):
+                if space <= most_waste and not dominated(space, chosen):
+                    found.append((space, chosen))
+                continue
+            if space - after[k] > most_waste:
+                continue
+            copies = min(free[k], space // sizes[k])
+        if copies:
+            stack.append((space, k, chosen, copies - 1))
+            chosen = (*chosen, (sizes[k], copies))
+        stack.append((space - copies * sizes[k], k + 1, chosen, None))
+    return sorted(found, key=lambda x: x[0])
+
+
+def _completions(left: np.ndarray, capacity: int, most_waste: int) -> Iterator[tuple[int, Filling]]:
+    """Sequences around the largest piece left: each filling as often as its pieces last, then once."""
+    largest = int(np.flatnonzero(left)[-1])
+    left = left.copy()
+    left[largest] -= 1
+    for waste, chosen in fillings(left, capacity - largest, most_waste):
+        uses = dict(chosen)
+        uses[largest] = uses.get(largest, 0) + 1
+        times = min((int(left[n]) + (n == largest)) // k for n, k in uses.items())
+        if times > 1 and times * waste <= most_waste:
+            yield times, tuple(uses.items())
+        yield 1, tuple(uses.items())
+
+
+def packing_plan(counts: dict[int, int], capacity: int = CAPACITY, work: int = SEARCH_WORK) -> list[tuple[int, list[int]]]:
     """Sequences that hold counts[length] pieces of each length, as (number of equal sequences, their lengths).
 
-    Bin completion: the largest piece left is completed by its best filling, and that sequence is repeated as long as
-    its pieces last. Work depends on the number of different lengths, not on the number of pieces.
+    Bin completion: the best-fit plan is the first incumbent. A depth-first search completes the largest piece left in
+    each undominated way, packs the rest by best fit, and keeps the result if it needs fewer sequences. It returns to
+    earlier sequences when the waste so far, or the fewest sequences that the rest can take, rule out a better plan, or
+    when it has met the same rest before. It ends when no plan can be better or its `work` is done, so the result never has more sequences than best fit.
     """
     left = np.zeros(capacity + 1, np.int64)
     for length, n in counts.items():
         left[length] = n
-    plan = []
-    for largest in range(capacity, 0, -1):
-        while left[largest]:
-            left[largest] -= 1
-            rest = _fill(capacity - largest, min(largest, capacity - largest), left, nodes)
-            left[largest] += 1
-            lengths, uses = np.unique([largest, *rest], return_counts=True)
-            times = int((left[lengths] // uses).min())
-            left[lengths] -= times * uses
-            plan.append((times, [largest, *rest]))
-    return plan
+    tokens = int((left * np.arange(capacity + 1)).sum())
+    best = best_fit(left, capacity)
+    fewest, least = sum(times for times, _ in best), fewest_possible(left, capacity)
+    path, used, seen = [], 0, {}
+    branches = [_completions(left, capacity, (fewest - 1) * capacity - tokens)] if fewest > least else []
+    while branches and fewest > least and work > 0:
+        step = next(branches[-1], None)
+        if step is None:
+            branches.pop()
+            if path:
+                times, filling = path.pop()
+                used -= times
+                for length, n in filling:
+                    left[length] += times * n
+            continue
+        path.append(step)
+        used += step[0]
+        for length, n in step[1]:
+            left[length] -= step[0] * n
+        work -= STEP_WORK + np.count_nonzero(left)
+        rest = best_fit(left, capacity)
+        total = used + sum(times for times, _ in rest)
+        if total < fewest:
+            best, fewest = [*path, *rest], total
+        waste = (fewest - 1 - used) * capacity - int((left * np.arange(capacity + 1)).sum())
+        state = blake2b(left.tobytes(), digest_size=16).digest()
+        open_ended = left.any() and waste >= 0 and used < seen.get(state, fewest) and used + fewest_possible(left, capacity) < fewest
+        seen[state] = min(used, seen.get(state, used))
+        branches.append(_completions(left, capacity, waste) if open_ended else iter(()))
+    return [(times, [length for length, n in filling for _ in range(n)]) for times, filling in best]
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add sequence_id and offset to `pieces`, which have doc_id, piece and length.
 
-    Only the number of pieces of each length reaches the driver, at most `capacity` numbers. Pieces of one length are
-    interchangeable: they are numbered in parallel, and number r takes the r-th place that the plan has for the length.
+    Only numbers of pieces reach the driver: one for each length, and one for every PART_ROWS pieces. Pieces of one length
+    are interchangeable: they are numbered in parallel, and number r takes the r-th place that the plan has for the length.
     """
-    dealt = pieces.withColumn("deal", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(DEALS)))
+    sizes = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
+    parts = F.get(F.lit([-(-sizes.get(length, 1) // PART_ROWS) for length in range(capacity + 1)]), F.col("length").cast("int"))
+    dealt = pieces.withColumn("deal", F.pmod(F.xxhash64("doc_id", "piece"), parts))
     counts = {(r["length"], r["deal"]): r["n"] for r in dealt.groupBy("length", "deal").agg(F.count("*").alias("n")).collect()}
     totals: dict[int, int] = {}
     before = []
@@ -190,17 +298,18 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return dealt.repartition("length", "deal").sortWithinPartitions("length", "deal", "doc_id", "piece").mapInArrow(assign, schema)
 
 
-def cut_and_pack(docs: DataFrame, tokenizers: str | None = None, capacity: int = CAPACITY) -> DataFrame:
+def cut_and_pack(docs: DataFrame, tokenizers: str | None = None, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """Tokenize `docs` (doc_id, text), end each document with id 0 and pack all of them into sequences.
 
     Only documents longer than `capacity` are cut: into full pieces, the first of which may be shorter. Returns one
-    row for each piece: doc_id, piece, start, length, ids_crc32, sequence_id and offset. Null texts count as empty and
-    consist of the closing id. `tokenizers` is the vocabulary's folder, by default TOKENIZER_DIR. Repeated rows are packed as often as they occur; other columns are ignored.
+    row for each piece: doc_id, piece, start, length, ids_crc32, sequence_id and offset, and with `with_ids` also ids, its
+    token ids. Null texts count as empty and consist of the closing id. `tokenizers` is the vocabulary's folder, by
+    default TOKENIZER_DIR. Repeated rows are packed as often as they occur; other columns are ignored.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    pieces = durable(texts.mapInArrow(_pieces(tokenizers or os.environ["TOKENIZER_DIR"], capacity), f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"))
-    return pack(pieces, capacity)
+    schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
+    cut = _pieces(tokenizers or os.environ["TOKENIZER_DIR"], capacity, with_ids)
+    return pack(durable(texts.mapInArrow(cut, schema + ", ids array<int>" * with_ids)), capacity)
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:

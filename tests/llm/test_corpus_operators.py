@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from bisect import bisect_left, insort
 from collections import Counter
 from hashlib import sha256
 
@@ -101,6 +102,19 @@ def test_site_lines_of_a_small_site(spark):
     assert found == {k: (f"{_prose(k, 5)}\npair {k // 2}", 1) for k in range(5)}
 
 
+@pytest.mark.parametrize("n", [5, 50, 500])
+def test_site_lines_against_a_plain_count(spark, n):
+    pick = random.Random(n)
+    lines = ["", "\t", "menu\r", " menu", "a", "b", *(f"line {k}" for k in range(60))]
+    rows = [(k, "s", "home\n" + "\n".join(pick.choices(lines, [1 / (1 + i) for i in range(len(lines))], k=8))) for k in range(n)]
+    rows += rows[:1] * (n // 10)  # copies count as pages
+    seen = Counter(x for _, _, text in rows for x in {line.strip() for line in text.split("\n")})
+    often = {x for x, pages in seen.items() if x and pages >= 3 and pages > 0.05 * len(rows)}
+    pages = spark.createDataFrame(rows, "id long, site string, text string")
+    found = {(r.id, r.text) for r in line_dedup.drop_boilerplate(pages, "text", F.col("site")).collect()}
+    assert often and found == {(k, "\n".join(x for x in text.split("\n") if x.strip() not in often)) for k, _, text in rows}
+
+
 def test_packing(docs, texts):
     from tokenizers import Tokenizer
     library = Tokenizer.from_file(f"{TOKENIZERS}/byte_bpe_50k.json")
@@ -124,6 +138,53 @@ def test_packing_plan_wastes_little_and_places_everything():
     assert sum(t for t, _ in plan) <= 1.02 * sum(n * k for n, k in counts.items()) / 2048 + 1
 
 
+def _fewest_sequences(items, capacity):
+    best = len(items)
+
+    def place(k, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if k == len(items):
+            best = len(rooms)
+            return
+        for room in {r for r in rooms if r >= items[k]}:
+            rest = list(rooms)
+            rest.remove(room)
+            place(k + 1, [*rest, room - items[k]])
+        place(k + 1, [*rooms, capacity - items[k]])
+    place(0, [])
+    return best
+
+
+def test_packing_plan_is_optimal_on_small_sets():
+    pick = random.Random(1)
+    for _ in range(400):
+        capacity = pick.choice([10, 20, 50, 100])
+        items = sorted((pick.randint(1, capacity if pick.random() < 0.5 else capacity // 2) for _ in range(pick.randint(1, 10))), reverse=True)
+        plan = packing.packing_plan(Counter(items), capacity)
+        assert sorted((n for times, lengths in plan for n in lengths * times), reverse=True) == items
+        assert all(sum(lengths) <= capacity for _, lengths in plan)
+        assert sum(t for t, _ in plan) == _fewest_sequences(items, capacity)
+
+
+@pytest.mark.parametrize(("low", "high"), [(500, 900), (400, 1000), (1, 2048)])
+def test_packing_plan_never_needs_more_sequences_than_best_fit(low, high):
+    items = random.Random(low).choices(range(low, high + 1), k=5000)
+    rooms = []
+    for length in sorted(items, reverse=True):
+        k = bisect_left(rooms, length)
+        insort(rooms, (rooms.pop(k) if k < len(rooms) else 2048) - length)
+    assert sum(t for t, _ in packing.packing_plan(Counter(items))) <= len(rooms)
+
+
+def test_packing_numbers_a_frequent_length_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PART_ROWS", 7)
+    pieces = spark.createDataFrame([(k, 0, 2048 if k % 3 else 1000) for k in range(300)], "doc_id long, piece int, length long")
+    placed = packing.pack(pieces).toPandas()
+    assert placed.sequence_id.nunique() == 250 and not placed.duplicated(["sequence_id", "offset"]).any()
+
+
 def test_packing_plan_fills_sequences_with_thousands_of_tiny_pieces():
     assert sum(t for t, _ in packing.packing_plan({1: 10_000})) == 5
     assert sum(t for t, _ in packing.packing_plan({1: 10_000, 3: 5, 40: 1})) == 5
