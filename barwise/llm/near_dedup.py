@@ -130,24 +130,52 @@ def _link_blocks(percent: int):
     return link
 
 
+def _rare_shingles(docs: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each document (doc_id, shingles), as (shingle, doc_id), without those of one document only.
+
+    A set of n shingles shares at least `percent` % of n with any similar set, so one of the rarest n - `percent` % of n + 1
+    is always among those shared. Documents that have only a frequent template in common share none of these.
+    """
+    tokens = docs.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = tokens.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1")
+    found = (skew_safe_join(tokens, shared, ["shingle"], "inner").groupBy("doc_id", "size")
+             .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("all")))
+    needed = F.ceil(percent * F.col("size") / 100).cast("int")
+    return found.select("doc_id", F.explode(F.slice("all", 1, F.greatest(F.size("all") - needed + 1, F.lit(0)))).alias("t")).select("t.shingle", "doc_id")
+
+
 def _links_across(typical: DataFrame, edges: DataFrame, active: DataFrame, percent: int) -> DataFrame:
-    """Links that `edges` lack between documents of one long posting list, compared in blocks.
+    """Links that `edges` lack between documents of one long posting list.
 
     `typical` has the members u of the lists around each typical document v. Lists that `edges` already connect are
-    done; in the others, documents of different components are compared with each other.
+    done. The documents of the others are posted again, under their rarest shingles. Short lists of these are paired out
+    and long ones compared in blocks, between different components only; lists with the same members are compared once.
     """
     members = typical.select("v", "u").union(typical.select("v", F.col("v").alias("u"))).distinct()
     known = connected_components(edges).withColumnRenamed("node", "u")
     members = members.join(known, "u", "left").withColumn("component", F.coalesce("component", "u"))
-    split = (members.groupBy("v").agg(F.count("*").alias("n"), F.min("component").alias("a"), F.max("component").alias("b"))
-             .filter("a < b").select("v", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    placed = skew_safe_join(members, split, ["v"], "inner").select(
-        "v", "component", F.col("u").alias("doc_id"), F.pmod(F.xxhash64("u"), "blocks").cast("int").alias("own"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    placed = placed.select("v", "component", "doc_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+    apart = members.groupBy("v").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b").select("v")
+    open_ = durable(skew_safe_join(members, apart, ["v"], "inner").select(F.col("u").alias("doc_id"), "component").distinct())
+
+    rare = _rare_shingles(active.join(open_, "doc_id", "left_semi"), percent)
+    posted = durable(skew_safe_join(rare, open_, ["doc_id"], "inner").select("shingle", "doc_id", "component"))
+    lists = (posted.groupBy("shingle").agg(F.count("*").alias("n"), F.min("component").alias("a"), F.max("component").alias("b"),
+                                           *[F.bit_xor(F.xxhash64(F.lit(k), "doc_id")).alias(f"members_{k}") for k in (0, 1)])
+             .filter("a < b").groupBy("n", "members_0", "members_1").agg(F.min("shingle").alias("shingle")))
+    posted = durable(skew_safe_join(posted, lists.select("shingle", "n"), ["shingle"], "inner"))
+    short = posted.filter(F.col("n") <= SHORT_LIST).select("shingle", "doc_id", "component")
+    pairs = (short.toDF("shingle", "u", "a").join(short.toDF("shingle", "v", "b"), "shingle")
+             .filter("u < v AND a <> b").select("u", "v").distinct())
+
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    placed = posted.filter(F.col("n") > SHORT_LIST).select(
+        "shingle", "component", "doc_id", F.pmod(F.xxhash64("doc_id"), blocks).cast("int").alias("own"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    placed = placed.select("shingle", "component", "doc_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                            (F.col("own") > F.col("other")).cast("int").alias("side"))
-    return (skew_safe_join(placed, active, ["doc_id"], "inner").groupBy("v", "i", "j")
-            .applyInArrow(_link_blocks(percent), "u long, v long"))
+    across = (skew_safe_join(placed, active, ["doc_id"], "inner").groupBy("shingle", "i", "j")
+              .applyInArrow(_link_blocks(percent), "u long, v long"))
+    return _similar(pairs, active, percent).union(across)
 
 
 def near_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -160,7 +188,7 @@ def near_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     Equal sets are grouped first. One document of each set is then posted under the rarest values of its signature.
     Documents of a short list are paired with each other, those of a long list with its most typical document, and
-    what remains apart in a long list is compared in blocks. Every link is confirmed on the whole sets.
+    what remains apart in a long list is posted once more, under its rarest shingles. Every link is confirmed on the whole sets.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     sketches = durable(docs.mapInArrow(_sketch, "doc_id long, n_shingles long, key_a long, key_b long, signature array<int>"))
