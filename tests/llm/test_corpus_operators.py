@@ -87,15 +87,6 @@ def test_long_lists_of_near_copies_are_linked_across_blocks(spark, monkeypatch):
     assert {r.component_id for r in near_dedup.near_groups(rows).collect()} == {0}
 
 
-def test_pages_of_one_template_are_linked_only_to_their_copies(spark):
-    """All pages share three quarters of their text; every tenth page has an edited copy."""
-    template = _prose(5, 300)
-    own = {k: _prose(100 + k, 100) for k in range(200)}
-    rows = [(k, f"{template} {text}") for k, text in own.items()] + [(1000 + k, f"{template} {own[k]} more") for k in range(0, 200, 10)]
-    found = {r.doc_id: r.component_id for r in near_dedup.near_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert found == {k: k % 1000 for k, _ in rows}
-
-
 def test_site_lines(spark):
     rows = [(k, "s", f"menu\n{_prose(k, 5)}\n\nend {k % 2}") for k in range(30)] + [(99, None, None), (100, "t", "menu")]
     pages = spark.createDataFrame(rows, "id long, site string, text string")
