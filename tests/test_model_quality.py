@@ -43,6 +43,28 @@ def test_classifiers_rank_directions(spark, large, fit):
     assert len(rows) >= 2000 and rows["probability"].between(0, 1).all() and area > 0.5
 
 
+class _Seen(Exception):
+    """Ends a query at its first training."""
+
+
+def _first_training_rows(monkeypatch, query):
+    def fit(_, rows):
+        raise _Seen(rows)
+
+    with monkeypatch.context() as patched, pytest.raises(_Seen) as seen:
+        patched.setattr(models.Pipeline, "fit", fit)
+        query()
+    return seen.value.args[0]
+
+
+@pytest.mark.parametrize("fit", [models.fit_polynomial_svm])
+def test_training_reads_stored_rows(spark, small, monkeypatch, fit):
+    """Each round of training would otherwise carry the plan behind its rows and return that plan's counters."""
+    rows = _first_training_rows(monkeypatch, lambda: fit(spark, small))
+    assert rows.inputFiles() and not any("bar_history" in path for path in rows.inputFiles())
+    assert rows.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_ensemble_is_no_worse_than_its_parts(spark, small):
     mse = {r["model"]: r["mse"] for r in models.ensemble_average(spark, small).collect()}
     assert mse["ensemble"] <= (mse["forest"] + mse["boosting"]) / 2 + 1e-12
