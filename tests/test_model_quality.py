@@ -57,7 +57,8 @@ def _first_training_rows(monkeypatch, query):
     return seen.value.args[0]
 
 
-@pytest.mark.parametrize("fit", [models.fit_logistic, models.fit_boosted_classifier, models.fit_polynomial_svm])
+@pytest.mark.parametrize("fit", [models.fit_logistic, models.fit_boosted_classifier, models.fit_polynomial_svm,
+                                 models.fit_random_forest, models.fit_gradient_boosting])
 def test_training_reads_stored_rows(spark, small, monkeypatch, fit):
     """Each round of training would otherwise carry the plan behind its rows and return that plan's counters."""
     rows = _first_training_rows(monkeypatch, lambda: fit(spark, small))
@@ -65,6 +66,13 @@ def test_training_reads_stored_rows(spark, small, monkeypatch, fit):
     assert rows.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
 
 
+def test_a_long_series_is_trained_in_several_parts(spark, monkeypatch):
+    bars = spark.range(600_000).coalesce(1).selectExpr(
+        "'a' AS symbol", "'1s' AS interval", "timestamp_millis(id) AS open_time", "rand(1) AS x", "rand(2) AS close", "false AS _test")
+    rows = _first_training_rows(monkeypatch, lambda: models._regression(spark, bars, ["x"], models.GBTRegressor()))
+    assert rows.rdd.getNumPartitions() > 1
+
+
 def test_ensemble_is_no_worse_than_its_parts(spark, small):
     mse = {r["model"]: r["mse"] for r in models.ensemble_average(spark, small).collect()}
     assert mse["ensemble"] <= (mse["forest"] + mse["boosting"]) / 2 + 1e-12
