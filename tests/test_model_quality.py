@@ -58,7 +58,7 @@ def _first_training_rows(monkeypatch, query):
 
 
 @pytest.mark.parametrize("fit", [models.fit_logistic, models.fit_boosted_classifier, models.fit_polynomial_svm,
-                                 models.fit_random_forest, models.fit_gradient_boosting])
+                                 models.fit_random_forest, models.fit_gradient_boosting, models.ensemble_average])
 def test_training_reads_stored_rows(spark, small, monkeypatch, fit):
     """Each round of training would otherwise carry the plan behind its rows and return that plan's counters."""
     rows = _first_training_rows(monkeypatch, lambda: fit(spark, small))
