@@ -68,8 +68,10 @@ def test_training_reads_stored_rows(spark, small, monkeypatch, fit):
 
 def test_a_long_series_is_trained_in_several_parts(spark, monkeypatch):
     bars = spark.range(600_000).coalesce(1).selectExpr(
-        "'a' AS symbol", "'1s' AS interval", "timestamp_millis(id) AS open_time", "rand(1) AS x", "rand(2) AS close", "false AS _test")
-    rows = _first_training_rows(monkeypatch, lambda: models._regression(spark, bars, ["x"], models.GBTRegressor()))
+        "'a' AS symbol", "'1s' AS interval", "timestamp_millis(id) AS open_time", "rand(1) AS ema_20", "rand(2) AS ema_50",
+        "rand(3) AS rsi_14", "rand(4) AS close", "false AS _test")
+    monkeypatch.setattr(models, "_held_out", lambda *_, **__: bars)
+    rows = _first_training_rows(monkeypatch, lambda: models.fit_gradient_boosting(spark, ""))
     assert rows.rdd.getNumPartitions() > 1
 
 
