@@ -20,6 +20,8 @@ from barwise.schemas import SERIES
 CHUNK_ROWS = 1 << 20
 # Target rows per time bucket when numbering rows (bars of one interval per bucket).
 BUCKET_ROWS = 1 << 16
+# Copies of a key's statistics over which its rows are dealt out when they are joined.
+STATS_COPIES = 8
 
 
 def with_position(bars: DataFrame, keys: list[str] = SERIES, order: str = "open_time",
@@ -47,17 +49,20 @@ def with_position(bars: DataFrame, keys: list[str] = SERIES, order: str = "open_
             .drop("_bucket", "_base"))
 
 
-def join_small(df: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
-    """Join per-key statistics to the rows they describe, without gathering a key's rows for later steps.
+def join_small(df: DataFrame, stats: DataFrame, keys: list[str], parts: int | None = None) -> DataFrame:
+    """Join per-key statistics to the rows they describe, without gathering a key's rows in one task.
 
-    A digest of the keys as one more join key gives the join shuffles of its own. Adaptive execution can then
-    split a hot key, and an aggregate or window that follows on finer keys shuffles again.
+    Rows are dealt out over several copies of their key's statistics. The copy's number is one more join key, so an
+    aggregate or window that follows on finer keys shuffles again. ``parts`` is the number of tasks, if given.
     """
-    digest = F.xxhash64(*keys).alias("_digest")
-    return df.select("*", digest).join(stats.select("*", digest), [*keys, "_digest"]).drop("_digest")
+    df = df.withColumn("_copy", F.pmod(F.xxhash64(*df.columns), F.lit(STATS_COPIES)).cast("int"))
+    if parts:
+        df = df.repartition(parts, *keys, "_copy")
+    copies = F.explode(F.sequence(F.lit(0), F.lit(STATS_COPIES - 1))).alias("_copy")
+    return df.join(stats.select("*", copies), [*keys, "_copy"]).drop("_copy")
 
 
-def with_even_bucket(df: DataFrame, keys: list[str], value: str, buckets: int = 256) -> DataFrame:
+def with_even_bucket(df: DataFrame, keys: list[str], value: str, buckets: int = 256, parts: int | None = None) -> DataFrame:
     """Add ``_bucket``, which splits each key's values into ``buckets`` ranges of about as many rows.
 
     The edges are quantiles of one mergeable sketch for each key, whatever the spread of its values. A bucket's share is
@@ -67,29 +72,33 @@ def with_even_bucket(df: DataFrame, keys: list[str], value: str, buckets: int =
     ranks = F.array(*[F.lit(k / buckets) for k in range(1, buckets)])
     edges = df.groupBy(*keys).agg(sketch.alias("_sketch")).select(
         *keys, F.kll_sketch_get_quantile_double("_sketch", ranks).alias("_edges"))
-    x = join_small(df, edges, keys).withColumn("_bucket", F.lit(0))
+    x = join_small(df, edges, keys, parts).withColumn("_bucket", F.lit(0))
     for k in reversed(range((buckets - 1).bit_length())):  # binary search for the number of edges below the value
         above = F.col(value) > F.get("_edges", F.col("_bucket") + ((1 << k) - 1))
         x = x.withColumn("_bucket", F.col("_bucket") + F.when(above, 1 << k).otherwise(0))
     return x.drop("_edges")
 
 
-def counts_below(df: DataFrame, keys: list[str], value: str, count: str, buckets: int = 256) -> DataFrame:
+def counts_below(df: DataFrame, keys: list[str], value: str, count: str, buckets: int = 256,
+                 parts: int | None = None) -> DataFrame:
     """Add ``below``, the sum of ``count`` over smaller values of the same key, and ``total``, the key's whole sum.
 
     ``value`` must be unique within a key. Values fall into buckets of about equal size; a bucket's start is the
-    running sum over the small table of buckets.
+    running sum over the small table of buckets. ``parts`` is the number of tasks that sort the values. By default it
+    follows the compressed size of the shuffle, which says little about the memory that its rows need.
     """
-    x = with_even_bucket(df, keys, value, buckets)
+    x = with_even_bucket(df, keys, value, buckets, parts)
     sums = x.groupBy(*keys, "_bucket").agg(F.sum(count).alias("_sum"))
     whole = Window.partitionBy(*keys)
     earlier = whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.select(*keys, "_bucket", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"),
                          F.sum("_sum").over(whole).alias("total"))
     inside = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    return (x.join(starts, [*keys, "_bucket"])
-            .withColumn("below", F.col("_start") + F.coalesce(F.sum(count).over(inside), F.lit(0)))
-            .drop("_bucket", "_start"))
+    x = x.repartition(parts, *keys, "_bucket") if parts else x
+    # The window comes before the join, which then finds its rows in order and sorts no second copy of them.
+    return (x.withColumn("_inside", F.coalesce(F.sum(count).over(inside), F.lit(0))).join(starts, [*keys, "_bucket"])
+            .withColumn("below", F.col("_start") + F.col("_inside"))
+            .drop("_bucket", "_start", "_inside"))
 
 
 def rolling(df: DataFrame, columns: Callable[[WindowSpec], dict[str, Column] | list[dict[str, Column]]],

@@ -11,7 +11,7 @@ from barwise.operators.series import CHUNK_ROWS, counts_below, join_small
 from barwise.plans.common import ALL_CLEAN_BARS_SQL, CLEAN_BARS_SQL, positioned_bars
 from barwise.plans.features import OHLCV, with_direction
 from barwise.schemas import SERIES
-from barwise.sources.history import load_all_clean_bars, load_clean_bars
+from barwise.sources.history import clean_bars, load_all_clean_bars, load_clean_bars, read_history
 
 
 def _means(df: DataFrame, by: list[str]) -> DataFrame:
@@ -99,15 +99,19 @@ def distribution_density(spark: SparkSession, data_dir: str, bins: int = 20, cel
     return at.groupBy(*keys, "bin", "x").agg((F.sum(F.col("count") * kernel) / F.max("n")).alias("density"))
 
 
-def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def box_stats(spark: SparkSession, data_dir: str, task_values: int = 1 << 20) -> DataFrame:
     """Quartiles (linear interpolation), 1.5 IQR whiskers and outlier counts per series and column.
 
     Equal values are counted first. Each value's rank then comes from running counts over
-    buckets of values, so no task has to hold all values of a series.
+    buckets of values, so no task has to hold all values of a series. Each step has one task for
+    every ``task_values`` of them, as the compressed size of a shuffle says little about the memory that its rows need.
     """
     keys = [*SERIES, "column_name"]
-    vals = _long_values(load_clean_bars(spark, data_dir)).groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("rows"))
-    ranked = counts_below(vals, keys, "x", "rows")
+    raw = read_history(spark, data_dir)
+    parts = max(spark.sparkContext.defaultParallelism, raw.count() * len(OHLCV) // task_values)
+    bars = clean_bars(raw.repartition(parts, *SERIES, "timestamp"))
+    vals = _long_values(bars).repartition(parts, *keys, "x").groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("rows"))
+    ranked = counts_below(vals, keys, "x", "rows", parts=parts)
 
     def at(rank):
         return F.max(F.when((F.col("below") <= rank) & (rank < F.col("below") + F.col("rows")), F.col("x")))

@@ -39,6 +39,19 @@ def test_counts_below(spark):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_box_stats_has_more_tasks_for_more_values(spark, small, monkeypatch):
+    held = []
+
+    def recorded(values, *args, **options):
+        held.extend(values.groupBy(F.spark_partition_id()).agg(F.sum("rows")).collect())
+        return counts_below(values, *args, **options)
+
+    monkeypatch.setattr(stats, "counts_below", recorded)
+    cols, rows = duck_rows(small, stats.BOX_STATS_SQL, BARS)
+    assert_same_rows(stats.box_stats(spark, small, task_values=200), cols, rows)
+    assert max(n for _, n in held) <= 600
+
+
 def test_asof_join_in_short_time_ranges(spark, small):
     cols, rows = duck_rows(small, features.ASOF_INTERVAL_JOIN_SQL, BARS)
     assert_same_rows(features.asof_interval_join(spark, small, bucket_bars=7), cols, rows)
