@@ -66,6 +66,18 @@ def test_training_reads_stored_rows(spark, small, monkeypatch, fit):
     assert rows.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
 
 
+@pytest.mark.parametrize("fit", [models.fit_random_forest, models.cross_interval_eval, models.ensemble_average])
+def test_forests_keep_the_node_of_each_row(spark, small, monkeypatch, fit):
+    """Each level of training would otherwise walk every row down all trees from their roots."""
+    def train(forest, _):
+        raise _Seen(forest)
+
+    monkeypatch.setattr(models.RandomForestRegressor, "fit", train)
+    with pytest.raises(_Seen) as seen:
+        fit(spark, small)
+    assert seen.value.args[0].getCacheNodeIds()
+
+
 def test_a_long_series_is_trained_in_several_parts(spark, monkeypatch):
     bars = spark.range(600_000).coalesce(1).selectExpr(
         "'a' AS symbol", "'1s' AS interval", "timestamp_millis(id) AS open_time", "rand(1) AS ema_20", "rand(2) AS ema_50",
